@@ -19,12 +19,12 @@ INFINITY = float("inf")
 def parse_us_date(col: Column) -> Column:
     """``M/D/YYYY`` text to a date; blank or impossible dates become NULL."""
     head = F.substring_index(col, " ", 1)
-    return F.when(head.rlike(US_DATE_PATTERN), F.try_to_date(head, F.lit(US_DATE_FORMAT)))
+    return F.when(head.rlike(US_DATE_PATTERN), F.try_to_date(head, US_DATE_FORMAT))
 
 
 def parse_decimal(col: Column, to: str = "double") -> Column:
     """Decimal text to a number; blank or unparsable text becomes NULL."""
-    return F.when(col.rlike(DECIMAL_PATTERN), F.try_cast(col, to))
+    return F.when(col.rlike(DECIMAL_PATTERN), col.try_cast(to))
 
 
 def days_between(later: Column, earlier: Column) -> Column:
