@@ -25,8 +25,8 @@ NOT_ROW = "not_row"
 
 def number_text(col: Column) -> Column:
     """Shortest decimal text of a finite float or double, without an exponent
-    (``3.5716E7`` becomes ``35716000.0``); ``Infinity``, ``-Infinity`` and
-    ``NaN`` for the special values."""
+    (``3.5716E7`` becomes ``35716000.0``; both zeros are ``0.0``);
+    ``Infinity``, ``-Infinity`` and ``NaN`` for the special values."""
     text = col.cast("string")
     plain = F.regexp_replace(
         F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0"
@@ -36,6 +36,7 @@ def number_text(col: Column) -> Column:
         .when(F.isnan(col), F.lit("NaN"))
         .when(col == F.lit(INFINITY), F.lit("Infinity"))
         .when(col == F.lit(-INFINITY), F.lit("-Infinity"))
+        .when(col == F.lit(0), F.lit("0.0"))
         .when(text.contains("E") & plain.isNotNull(), plain)
         .otherwise(text)
     )
