@@ -2,8 +2,8 @@
 
 Every step is a ``DataFrame -> DataFrame`` function, so callers can run the
 whole chain with :func:`preprocess` or compose single steps with
-``DataFrame.transform``.  The chain is one lazy plan of projections, filters
-and broadcast lookups: no step collects data to the driver.
+``DataFrame.transform``.  The chain is one lazy plan of a filter, lookup joins
+and projections: no step collects data to the driver.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from loanflow.schema import (
     BLANK_LABEL,
     BLANK_LABEL_COLUMNS,
     CLEAN_COLUMNS,
+    CLEAN_SCHEMA,
     FILLED_DATE_COLUMNS,
     MISALIGNED_COUNTRIES,
     MISSING_DATE,
@@ -92,6 +93,11 @@ def add_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
+def zero_if_missing(col: F.Column) -> F.Column:
+    """NULL or NaN becomes 0."""
+    return F.when(col.isNull() | F.isnan(col), F.lit(0)).otherwise(col)
+
+
 def preprocess(raw: DataFrame, countries: DataFrame | None = None, translations: DataFrame | None = None) -> DataFrame:
     """The whole cleaning chain, raw statements to the 32 cleaned columns.
 
@@ -101,19 +107,47 @@ def preprocess(raw: DataFrame, countries: DataFrame | None = None, translations:
     none is given), blanks are labelled, numbers and four dates are filled,
     two durations are derived, borrowers are translated and normalised, and
     regions are upper-cased.  Repeated rows are kept.
+
+    The plan is one filter, the lookup joins and a single projection, which
+    is the same result as chaining the single-step functions of this module
+    but analysed once.
     """
     if countries is None:
         countries = lookups.country_pairs(raw)
     df = drop_misaligned(drop_incomplete(raw))
     df = lookups.repair_guarantors(df, countries)
-    df = label_blanks(df)
-    df = fill_numeric(df, 0.0, ["interest_rate", *AMOUNT_COLUMNS])
-    df = fill_dates(df)
-    df = repayment_days(days_to_sign(df))
+    labelled_borrower = label_blank(F.col("borrower"), BLANK_LABEL)
     if translations is not None:
-        df = lookups.translate_borrower(df, translations)
-    df = normalize_region(normalize_borrowers(df))
-    return df.select(*CLEAN_COLUMNS)
+        dictionary = lookups.translation_dictionary(translations).select(
+            F.col("borrower").alias("_t_key"), F.col("translated").alias("_t_value")
+        )
+        df = df.join(dictionary, labelled_borrower == dictionary["_t_key"], "left")
+        borrower = F.coalesce(F.col("_t_value"), labelled_borrower)
+    else:
+        borrower = labelled_borrower
+    labelled = set(BLANK_LABEL_COLUMNS)
+    filled = {"interest_rate", *AMOUNT_COLUMNS}
+    derived = {
+        "days_to_sign_the_loan": days_or_infinity(F.col("agreement_signing_date"), F.col("board_approval_date")),
+        "time_taken_for_repayment": days_or_infinity(F.col("last_repayment_date"), F.col("first_repayment_date")),
+        "borrower": normalize_borrower(borrower),
+        "region": F.upper(label_blank(F.col("region"), BLANK_LABEL)),
+    }
+    out = []
+    for field in CLEAN_SCHEMA.fields:
+        c = field.name
+        if c in derived:
+            expr = derived[c]
+        elif c in filled:
+            expr = zero_if_missing(F.col(c))
+        elif c in FILLED_DATE_COLUMNS:
+            expr = F.coalesce(F.col(c), F.lit(MISSING_DATE))
+        elif c in labelled:
+            expr = label_blank(F.col(c), BLANK_LABEL)
+        else:
+            expr = F.col(c)
+        out.append(expr.cast(field.dataType).alias(c))
+    return df.select(*out)
 
 
 def dropped_rows(raw: DataFrame) -> DataFrame:

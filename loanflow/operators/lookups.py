@@ -1,9 +1,13 @@
 """Country and borrower lookups.
 
-Lookups are equi-joins against small dimension tables.  Each dimension is
+Lookups are left equi-joins against dimension tables.  Each dimension is
 reduced to one row per join key first (``min`` over duplicates), so a join can
-never multiply statement rows, and it is broadcast only after its size is
-checked.
+never multiply statement rows.  The join strategy is left to the planner: it
+broadcasts a dimension only when its estimated size, or with adaptive execution
+its measured size, is under ``spark.sql.autoBroadcastJoinThreshold``, and
+otherwise shuffles both sides on the key (splitting skewed partitions of the
+statements, such as one borrower holding a quarter of all rows).  Joins whose
+result columns a query does not use are removed by the optimizer.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loanflow.functions.text import blank_or_null
 from loanflow.schema import LOOKUP_SCHEMA, MISALIGNED_COUNTRIES
-from loanflow.session import broadcast_if_small, path_exists
+from loanflow.session import path_exists
 
 
 def country_pairs(raw: DataFrame) -> DataFrame:
@@ -57,15 +61,11 @@ def repair_guarantors(df: DataFrame, countries: DataFrame) -> DataFrame:
     Both lookups read the values as they arrived, so one repair never feeds the
     other.  Unresolved values are kept as they are.
     """
-    names = broadcast_if_small(
-        name_by_code(countries).select(
-            F.col("country_code").alias("_g_code_key"), F.col("country").alias("_g_name_found")
-        )
+    names = name_by_code(countries).select(
+        F.col("country_code").alias("_g_code_key"), F.col("country").alias("_g_name_found")
     )
-    codes = broadcast_if_small(
-        code_by_name(countries).select(
-            F.col("country").alias("_g_name_key"), F.col("country_code").alias("_g_code_found")
-        )
+    codes = code_by_name(countries).select(
+        F.col("country").alias("_g_name_key"), F.col("country_code").alias("_g_code_found")
     )
     joined = df.join(names, df["gaurantor_countrycode"] == names["_g_code_key"], "left").join(
         codes, df["gaurantor_country"] == codes["_g_name_key"], "left"
@@ -85,9 +85,7 @@ def repair_guarantors(df: DataFrame, countries: DataFrame) -> DataFrame:
 
 def guarantor_name_from_code(df: DataFrame, countries: DataFrame) -> DataFrame:
     """Repair only the guarantor name from its code."""
-    names = broadcast_if_small(
-        name_by_code(countries).select(F.col("country_code").alias("_key"), F.col("country").alias("_found"))
-    )
+    names = name_by_code(countries).select(F.col("country_code").alias("_key"), F.col("country").alias("_found"))
     name = F.col("gaurantor_country")
     return (
         df.join(names, df["gaurantor_countrycode"] == names["_key"], "left")
@@ -101,9 +99,7 @@ def guarantor_name_from_code(df: DataFrame, countries: DataFrame) -> DataFrame:
 
 def guarantor_code_from_name(df: DataFrame, countries: DataFrame) -> DataFrame:
     """Repair only the guarantor code from its name."""
-    codes = broadcast_if_small(
-        code_by_name(countries).select(F.col("country").alias("_key"), F.col("country_code").alias("_found"))
-    )
+    codes = code_by_name(countries).select(F.col("country").alias("_key"), F.col("country_code").alias("_found"))
     code = F.col("gaurantor_countrycode")
     return (
         df.join(codes, df["gaurantor_country"] == codes["_key"], "left")
@@ -127,10 +123,8 @@ def translation_dictionary(translations: DataFrame) -> DataFrame:
 def translate_borrower(df: DataFrame, translations: DataFrame, col: str = "borrower") -> DataFrame:
     """Replace a borrower by its exact, case-sensitive dictionary entry; names
     without an entry are kept."""
-    dictionary = broadcast_if_small(
-        translation_dictionary(translations).select(
-            F.col("borrower").alias("_t_key"), F.col("translated").alias("_t_value")
-        )
+    dictionary = translation_dictionary(translations).select(
+        F.col("borrower").alias("_t_key"), F.col("translated").alias("_t_value")
     )
     return (
         df.join(dictionary, df[col] == dictionary["_t_key"], "left")

@@ -12,22 +12,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from loanflow.session import broadcast_if_small
-
 PERIOD_KEY = ("end_of_period",)
 LOAN_PERIOD_KEY = ("loan_number", "end_of_period")
 
-# History keys up to this many rows are shipped to every task; beyond it both
-# sides are shuffled on the key.
-KEY_BROADCAST_MAX_ROWS = 100_000
 
 
 def inserted_rows(history: DataFrame, updates: DataFrame, on: Sequence[str] = PERIOD_KEY) -> DataFrame:
     """Snapshot rows whose key does not occur in history; repeats are kept and
-    a NULL key never matches, so such rows are always inserted."""
+    a NULL key never matches, so such rows are always inserted.
+
+    History is reduced to its distinct keys with a partial aggregation first.
+    A handful of periods is then broadcast by adaptive execution, which
+    measures the key set at run time; loan-and-period keys are joined by
+    shuffling both sides on the key.
+    """
     keys = history.select(*[history[c].alias(f"_key_{c}") for c in on]).distinct()
-    if list(on) == list(PERIOD_KEY):
-        keys = broadcast_if_small(keys, KEY_BROADCAST_MAX_ROWS)
     cond = [updates[c] == keys[f"_key_{c}"] for c in on]
     return updates.join(keys, cond, "left_anti")
 

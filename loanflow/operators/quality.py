@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from loanflow.functions.text import blank_or_null, label_blank, normalize_borrower
 from loanflow.operators import lookups
 from loanflow.schema import BLANK_LABEL
-from loanflow.session import broadcast_if_small
 
 
 def null_profile(df: DataFrame) -> DataFrame:
@@ -43,7 +42,7 @@ def unresolved_guarantor_codes(raw: DataFrame, countries: DataFrame) -> DataFram
         .groupBy("gaurantor_countrycode")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    return counted.join(broadcast_if_small(codes), "gaurantor_countrycode", "left_anti")
+    return counted.join(codes, "gaurantor_countrycode", "left_anti")
 
 
 def borrower_normalization_map(raw: DataFrame, translations: DataFrame | None) -> DataFrame:

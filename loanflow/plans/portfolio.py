@@ -8,8 +8,12 @@ A data folder holds one Parquet table per name: ``loan_history``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanflow.operators import cleaning, graph, history, lookups, quality, reports
+from loanflow.schema import CLEAN_SCHEMA
+from loanflow.session import run_dir
+from loanflow.sinks import files
 from loanflow.sources import tables
 
 # The country whose projects the project report lists by default.
@@ -162,3 +166,30 @@ def country_alias_groups(spark: SparkSession, root: str) -> DataFrame:
     return graph.country_alias_groups(
         tables.country_lookup(spark, root), lookups.country_pairs(tables.statements(spark, root))
     )
+
+
+def portfolio_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Entry point of the report flow: clean the statement table once (written
+    to the shared folder, so the nine reports read it instead of re-cleaning),
+    export it as CSV, and return every report row as ``(report, row)`` with
+    the row as JSON."""
+    work = run_dir(spark, "portfolio-reports")
+    cleaned(spark, root).write.parquet(f"{work}/clean")
+    clean = spark.read.schema(CLEAN_SCHEMA).parquet(f"{work}/clean")
+    files.export_csv(clean, f"{work}/export")
+    results = {
+        "loan_durations": reports.loan_durations(tables.statements(spark, root)),
+        "top_countries": reports.top_countries(clean),
+        "countries_with_cancellations": reports.countries_with_cancellations(clean),
+        "avg_repayment": reports.avg_repayment(clean),
+        "loan_type_counts": reports.loan_type_counts(clean),
+        "projects_in_country": reports.projects_in_country(clean, PROJECT_REPORT_COUNTRY),
+        "region_share": reports.region_share(clean),
+        "principal_by_region_year": reports.principal_by_region_year(clean),
+        "cancelled_by_region_type": reports.cancelled_by_region_type(clean),
+    }
+    out = None
+    for name, df in results.items():
+        part = df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns)).alias("row"))
+        out = part if out is None else out.unionByName(part)
+    return out

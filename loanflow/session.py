@@ -1,4 +1,4 @@
-"""Session helpers: shared work folders and size-checked broadcasts.
+"""Session helpers: shared work folders and file-system checks.
 
 Jobs that write intermediate or round-trip data put it under the shared folder
 the cluster names in ``spark.checkpoint.dir``.  Only a local session that has
@@ -11,12 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest dimension, in rows, that joins ship to every task instead of shuffling.
-BROADCAST_MAX_ROWS = 1_000_000
-
+from pyspark.sql import SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; a private one on a local master only."""
@@ -67,16 +62,6 @@ def list_dir(spark: SparkSession, uri: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a dimension for broadcast only after checking its row count.
-
-    A dimension over the bound is left to the planner, which shuffles both
-    sides (and splits skewed partitions when adaptive execution is on).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def is_local_path(uri: str) -> bool:
     return uri.startswith("file:") or uri.startswith("/") or "://" not in uri
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from loanflow.functions.dates import parse_decimal, parse_us_date
 from loanflow.schema import RAW_COLUMNS, RAW_SCHEMA, ddl
-from loanflow.session import broadcast_if_small, path_exists
+from loanflow.session import path_exists
 
 # One field: a double-quoted run with doubled inner quotes, or a run without
 # commas and quotes.  Possessive quantifiers keep matching linear on long fields.
@@ -77,9 +77,7 @@ def parse_statement_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("file_name").alias("_h_file"), split_fields(F.col("_text")).alias("_header")
     )
     records = cleaned.where((F.col("line_number") > 1) & (F.col("_text") != ""))
-    records = records.join(
-        broadcast_if_small(headers), records["file_name"] == headers["_h_file"], "left"
-    ).withColumn("_fields", split_fields(F.col("_text")))
+    records = records.join(headers, records["file_name"] == headers["_h_file"], "left").withColumn("_fields", split_fields(F.col("_text")))
     width = F.coalesce(F.size("_header"), F.lit(len(RAW_COLUMNS)))
     reason = (
         F.when(~F.col("_text").rlike(RECORD_PATTERN), F.lit(BAD_QUOTING))
