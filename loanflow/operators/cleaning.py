@@ -70,8 +70,12 @@ def label_blanks(df: DataFrame, cols: Sequence[str] = BLANK_LABEL_COLUMNS, label
 
 
 def drop_incomplete(df: DataFrame, cols: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """Drop rows with a NULL in any of ``cols``; ``''`` survives."""
-    return df.dropna(subset=list(cols))
+    """Drop rows with a NULL in any of ``cols``; ``''`` survives.  Written as
+    ``IS NOT NULL`` conditions so Parquet scans can skip such rows."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
 
 
 def drop_misaligned(df: DataFrame, col: str = "country", values: Sequence[str] = MISALIGNED_COUNTRIES) -> DataFrame:

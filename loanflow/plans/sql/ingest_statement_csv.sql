@@ -3,13 +3,13 @@ WITH lines AS (
     SELECT file_name, line_number, line, regexp_replace(line, '\r$', '') AS t FROM statement_lines
 ),
 headers AS (
-    SELECT file_name, list_transform(regexp_extract_all(t, '(?:^|,)("(?:[^"]|"")*"|[^,"]*)', 1),
+    SELECT file_name, list_transform(regexp_extract_all(',' || t, ',("(?:[^"]|"")*"|[^,"]*)', 1),
             lambda f: CASE WHEN starts_with(f, '"') THEN replace(f[2:-2], '""', '"') ELSE f END) AS header
     FROM lines WHERE line_number = 1
 ),
 records AS (
     SELECT l.file_name, l.line_number, l.t, h.header,
-        list_transform(regexp_extract_all(l.t, '(?:^|,)("(?:[^"]|"")*"|[^,"]*)', 1),
+        list_transform(regexp_extract_all(',' || l.t, ',("(?:[^"]|"")*"|[^,"]*)', 1),
             lambda f: CASE WHEN starts_with(f, '"') THEN replace(f[2:-2], '""', '"') ELSE f END) AS fields
     FROM lines l LEFT JOIN headers h ON l.file_name = h.file_name
     WHERE l.line_number > 1 AND l.t <> ''

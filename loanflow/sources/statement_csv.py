@@ -25,7 +25,9 @@ QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 PLAIN_FIELD = r'[^,"]*+'
 FIELD = f"(?:{QUOTED_FIELD}|{PLAIN_FIELD})"
 RECORD_PATTERN = rf"^{FIELD}(?:,{FIELD})*+\z"
-FIELD_PATTERN = rf"(?:^|,)({FIELD})"
+# Every field follows a comma once one is put before the record, so no match
+# is empty (an empty match would make the search skip the next comma).
+FIELD_PATTERN = rf",({FIELD})"
 
 BAD_QUOTING = "bad_quoting"
 FIELD_COUNT = "field_count"
@@ -49,7 +51,7 @@ def _unquote(field):
 
 def split_fields(text):
     """The unquoted fields of one CSV record."""
-    return F.transform(F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1), _unquote)
 
 
 def _typed(values, field: T.StructField):
