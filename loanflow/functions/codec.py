@@ -23,21 +23,34 @@ NOT_JSON = "not_json"
 NOT_ROW = "not_row"
 
 
+def _trim_zeros(decimal_text: Column) -> Column:
+    """``12.50`` to ``12.5`` and ``12.00`` to ``12.0``."""
+    trimmed = F.rtrim(decimal_text, F.lit("0"))
+    return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
+
+
 def number_text(col: Column) -> Column:
     """Shortest decimal text of a finite float or double, without an exponent
     (``3.5716E7`` becomes ``35716000.0``; both zeros are ``0.0``);
-    ``Infinity``, ``-Infinity`` and ``NaN`` for the special values."""
+    ``Infinity``, ``-Infinity`` and ``NaN`` for the special values.
+
+    A value with at most two decimals (every money amount) is written from a
+    two-decimal cast that converts back to the same value, with trailing zeros
+    trimmed; below 10^18 two-decimal values are further apart than doubles, so
+    that text is the shortest.  Any other value uses Spark's shortest text,
+    expanded through a decimal when it has an exponent.
+    """
+    cents = col.try_cast("decimal(20,2)")
     text = col.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0"
-    )
+    expanded = _trim_zeros(text.try_cast("decimal(38,18)").cast("string"))
     return (
         F.when(col.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(col), F.lit("NaN"))
         .when(col == F.lit(INFINITY), F.lit("Infinity"))
         .when(col == F.lit(-INFINITY), F.lit("-Infinity"))
         .when(col == F.lit(0), F.lit("0.0"))
-        .when(text.contains("E") & plain.isNotNull(), plain)
+        .when(cents.cast("double") == col.cast("double"), _trim_zeros(cents.cast("string")))
+        .when(text.contains("E"), F.coalesce(expanded, text))
         .otherwise(text)
     )
 

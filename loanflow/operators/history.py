@@ -3,7 +3,9 @@ difference between two snapshots of one period.
 
 Per-loan work is expressed as grouped aggregates and windows partitioned by
 ``loan_number``; a loan has one row per period, so no window partition grows
-with the table.
+with the table.  Rows are hash-partitioned on the loan number once, which
+satisfies both the per-(loan, period) aggregate and the per-loan window or
+aggregate after it, so each report shuffles its (pruned) rows only once.
 """
 
 from __future__ import annotations
@@ -28,8 +30,12 @@ def status_transitions(df: DataFrame) -> DataFrame:
     """Loans whose status changed from their previous period, per period and
     pair of statuses.  A loan's status in a period is its smallest status
     there."""
-    per_period = _dated_loans(df).groupBy("loan_number", "end_of_period").agg(
-        F.min("loan_status").alias("to_status")
+    per_period = (
+        _dated_loans(df)
+        .select("loan_number", "end_of_period", "loan_status")
+        .repartition("loan_number")
+        .groupBy("loan_number", "end_of_period")
+        .agg(F.min("loan_status").alias("to_status"))
     )
     previous = Window.partitionBy("loan_number").orderBy("end_of_period")
     moves = per_period.withColumn("from_status", F.lag("to_status").over(previous)).where(
@@ -46,7 +52,7 @@ def snapshot_diff(history: DataFrame, latest: DataFrame, period) -> DataFrame:
     distinct row as present in history, the snapshot or both; a loan differs
     when any of its rows is present on one side only.
     """
-    cols = [c for c in CLEAN_COLUMNS]
+    cols = list(CLEAN_COLUMNS)
 
     def side(df: DataFrame, in_history: int) -> DataFrame:
         return (
@@ -58,6 +64,7 @@ def snapshot_diff(history: DataFrame, latest: DataFrame, period) -> DataFrame:
     rows = (
         side(history, 1)
         .unionByName(side(latest, 0))
+        .repartition("loan_number")
         .groupBy(*cols)
         .agg(F.max("_in_h").alias("_in_h"), F.max("_in_l").alias("_in_l"))
     )

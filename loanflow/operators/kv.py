@@ -32,9 +32,7 @@ def _attribute(field: T.StructField) -> F.Column:
 
 def kv_items(clean: DataFrame) -> DataFrame:
     """One item per cleaned row, with its loan number and period."""
-    entries = F.array(*[_attribute(f) for f in CLEAN_SCHEMA.fields])
-    item = F.map_from_entries(F.filter(entries, lambda e: e.isNotNull()))
-    return clean.select("loan_number", "end_of_period", item.alias("item"))
+    return clean.select("loan_number", "end_of_period", _item_column().alias("item"))
 
 
 def kv_upsert(current: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -60,3 +58,40 @@ def kv_upsert(current: DataFrame, incoming: DataFrame) -> DataFrame:
         .agg(winner.alias("_w"))
         .select("loan_number", "_w.end_of_period", "_w.source", "_w.item")
     )
+
+
+def latest_rows(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Put semantics applied to cleaned rows before they become items: per
+    non-NULL loan, the row of the latest period, an incoming row beating a
+    current one on equal periods, and among rows of one source and period the
+    greatest row (compared column by column), so the choice is deterministic.
+
+    Items are then built once per loan instead of once per statement row.
+    Returns the cleaned columns plus ``source``.
+    """
+    cols = [f.name for f in CLEAN_SCHEMA.fields]
+
+    def tagged(df: DataFrame, source: str, rank: int) -> DataFrame:
+        return df.select(*cols).withColumns({"source": F.lit(source), "_rank": F.lit(rank)})
+
+    both = tagged(current, CURRENT, 0).unionByName(tagged(incoming, INCOMING, 1))
+    order = F.struct(F.col("end_of_period"), F.col("_rank"), F.struct(*cols))
+    winner = F.max_by(F.struct(*cols, "source"), order)
+    return (
+        both.where(F.col("loan_number").isNotNull())
+        .groupBy("loan_number")
+        .agg(winner.alias("_w"))
+        .select(*[F.col(f"_w.{c}").alias(c) for c in cols], F.col("_w.source").alias("source"))
+    )
+
+
+def latest_items(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The key-value table after putting the items of ``incoming`` cleaned rows
+    over those of ``current``: ``(loan_number, end_of_period, source, item)``."""
+    rows = latest_rows(current, incoming)
+    return rows.select("loan_number", "end_of_period", "source", _item_column().alias("item"))
+
+
+def _item_column() -> F.Column:
+    entries = F.array(*[_attribute(f) for f in CLEAN_SCHEMA.fields])
+    return F.map_from_entries(F.filter(entries, lambda e: e.isNotNull()))

@@ -227,3 +227,32 @@ def approx_repayment_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataFra
         .agg(q.alias("_q"))
         .select("country", F.col("_q")[0].alias("median_days"), F.col("_q")[1].alias("p90_days"))
     )
+
+
+def missing_repayment_share(df: DataFrame) -> DataFrame:
+    """Per country, how many rows lack a repayment date (an infinite repayment
+    duration) and their share of the country's rows, rounded to 4 decimals."""
+    missing = F.col("time_taken_for_repayment") == F.lit(INFINITY)
+    return (
+        df.groupBy("country")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(missing).alias("missing_repayment_dates"))
+        .withColumn("missing_share", round_half_up(F.col("missing_repayment_dates") / F.col("rows"), 4))
+    )
+
+
+def principal_change_by_period(df: DataFrame) -> DataFrame:
+    """Summed principal per country and statement period, with the change from
+    the country's previous period (NULL for its first).  Periods filled with
+    the missing-date sentinel are left out."""
+    by_period = (
+        df.where(F.col("end_of_period") != F.lit(MISSING_DATE))
+        .groupBy("country", "end_of_period")
+        .agg(F.sum(F.col("orig_prin_amount").try_cast("decimal(18,2)")).alias("_p"))
+    )
+    previous = F.lag("_p").over(Window.partitionBy("country").orderBy("end_of_period"))
+    return by_period.select(
+        "country",
+        "end_of_period",
+        F.col("_p").cast("double").alias("principal"),
+        (F.col("_p") - previous).cast("double").alias("change"),
+    )

@@ -55,3 +55,9 @@ def import_statements_incremental(spark: SparkSession, root: str) -> DataFrame:
         _source(spark, root, "loan_latest"), target, "end_of_period", marks=f"{work}/marks"
     )
     return appended
+
+
+def ingest_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Malformed records per delivered statement file and reason."""
+    lines = spark.read.schema(LINES_SCHEMA).parquet(tables.table_path(root, "statement_lines"))
+    return statement_csv.quarantine_report(lines)

@@ -128,6 +128,14 @@ def approx_repayment_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_repayment_quantiles(cleaned(spark, root))
 
 
+def missing_repayment_share(spark: SparkSession, root: str) -> DataFrame:
+    return reports.missing_repayment_share(cleaned(spark, root))
+
+
+def principal_change_by_period(spark: SparkSession, root: str) -> DataFrame:
+    return reports.principal_change_by_period(cleaned(spark, root))
+
+
 def new_loans_per_period(spark: SparkSession, root: str) -> DataFrame:
     return history.new_loans_per_period(cleaned(spark, root))
 

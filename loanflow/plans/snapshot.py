@@ -99,7 +99,6 @@ def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
 def kv_latest_items(spark: SparkSession, root: str) -> DataFrame:
     """The key-value table after putting the snapshot's items over history's."""
     work = run_dir(spark, "kv-latest-items")
-    current = kv.kv_items(cleaned(spark, root, "loan_history"))
-    incoming = kv.kv_items(cleaned(spark, root, "loan_latest"))
-    kv.kv_upsert(current, incoming).write.mode("errorifexists").parquet(f"{work}/table")
+    items = kv.latest_items(cleaned(spark, root, "loan_history"), cleaned(spark, root, "loan_latest"))
+    items.write.mode("errorifexists").parquet(f"{work}/table")
     return spark.read.parquet(f"{work}/table")

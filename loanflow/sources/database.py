@@ -3,13 +3,17 @@
 The source is read through any Spark connector.  With JDBC, the read is split
 into parallel slices on a numeric or date column (``partitionColumn`` with
 bounds taken from the table), and filters on the check column are pushed into
-the database query.  The text files are registered as an external catalog
-table that reads them back exactly: NULL is ``\\N``, and fields holding tabs,
-quotes or line feeds are quoted.
+the database query.  The text files are partitioned by the check column
+(``end_of_period``), so the high-water mark of an incremental import comes from
+the folder listing instead of a scan, and readers that filter on a period read
+only its folder.  They are registered as an external catalog table that reads
+them back exactly: NULL is ``\\N``, and fields holding tabs, quotes or line
+feeds are quoted.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanflow.schema import RAW_SCHEMA, ddl
-from loanflow.session import path_exists
+from loanflow.session import list_dir
+
+PARTITION_COLUMN = "end_of_period"
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 TSV_OPTIONS = {
     "sep": "\t",
@@ -70,14 +77,20 @@ def read_source(
     return reader.load()
 
 
-def write_tsv(df: DataFrame, target: str, mode: str) -> None:
-    df.write.options(**TSV_OPTIONS).mode(mode).csv(target)
+def write_tsv(df: DataFrame, target: str, mode: str, partition_by: str = PARTITION_COLUMN) -> None:
+    df.write.options(**TSV_OPTIONS).mode(mode).partitionBy(partition_by).csv(target)
 
 
-def register_tsv_table(spark: SparkSession, name: str, location: str, schema: T.StructType = RAW_SCHEMA) -> None:
-    """Register tab-delimited files as an external table, if absent."""
+def register_tsv_table(
+    spark: SparkSession, name: str, location: str, schema: T.StructType = RAW_SCHEMA, partition_by: str = PARTITION_COLUMN
+) -> None:
+    """Register tab-delimited files as an external partitioned table, if absent."""
     opts = ", ".join(f"'{k}' '{_escape(v)}'" for k, v in TSV_READ_OPTIONS.items())
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING csv OPTIONS ({opts}) LOCATION '{location}'")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING csv OPTIONS ({opts}) "
+        f"PARTITIONED BY ({partition_by}) LOCATION '{location}'"
+    )
+    spark.catalog.recoverPartitions(name)
 
 
 def _escape(value: str) -> str:
@@ -85,7 +98,9 @@ def _escape(value: str) -> str:
 
 
 def read_tsv(spark: SparkSession, location: str, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
-    return spark.read.schema(schema).options(**TSV_READ_OPTIONS).csv(location)
+    """Tab-delimited files read back with ``schema``, in its column order."""
+    df = spark.read.schema(schema).options(**TSV_READ_OPTIONS).option("basePath", location).csv(location)
+    return df.select(*schema.fieldNames())
 
 
 def import_full(source: DataFrame, target: str, table: str | None = None) -> DataFrame:
@@ -96,15 +111,29 @@ def import_full(source: DataFrame, target: str, table: str | None = None) -> Dat
     if table is not None:
         register_tsv_table(spark, table, target, source.schema)
         spark.catalog.refreshTable(table)
-        return spark.table(table)
+        return spark.table(table).select(*source.schema.fieldNames())
     return read_tsv(spark, target, source.schema)
 
 
+def _parse_partition(text: str, dtype: T.DataType):
+    if isinstance(dtype, T.DateType):
+        return _dt.date.fromisoformat(text)
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
+        return int(text)
+    return text
+
+
 def high_water_mark(spark: SparkSession, target: str, check_column: str, schema: T.StructType = RAW_SCHEMA):
-    """The largest non-NULL value of the check column already in the target."""
-    if not path_exists(spark, target):
-        return None
-    return read_tsv(spark, target, schema).agg(F.max(check_column)).first()[0]
+    """The largest non-NULL value of the check column already in the target,
+    read from its partition folders."""
+    prefix = f"{check_column}="
+    dtype = schema[check_column].dataType
+    values = [
+        _parse_partition(name[len(prefix) :], dtype)
+        for name in list_dir(spark, target)
+        if name.startswith(prefix) and name[len(prefix) :] != DEFAULT_PARTITION
+    ]
+    return max(values) if values else None
 
 
 def import_incremental(
@@ -128,11 +157,11 @@ def import_incremental(
         last_value = high_water_mark(spark, target, check_column, source.schema)
     rows = source if last_value is None else source.where(F.col(check_column) > F.lit(last_value))
     rows = rows.where(F.col(check_column).isNotNull())
-    write_tsv(rows, target, "append")
+    write_tsv(rows, target, "append", check_column)
     appended = read_tsv(spark, target, source.schema)
     if last_value is not None:
         appended = appended.where(F.col(check_column) > F.lit(last_value))
-    new_mark = appended.agg(F.max(check_column)).first()[0] or last_value
+    new_mark = high_water_mark(spark, target, check_column, source.schema) or last_value
     if marks is not None and new_mark is not None:
         spark.createDataFrame([(check_column, str(new_mark))], "check_column string, mark string").withColumn(
             "recorded_at", F.current_timestamp()

@@ -137,3 +137,17 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 def read_statement_table(spark: SparkSession, data: str) -> DataFrame:
     """The typed statement table at ``data`` with the raw column order."""
     return spark.read.schema(INGESTED_SCHEMA).parquet(data).select(*RAW_COLUMNS)
+
+
+def quarantine_report(lines: DataFrame) -> DataFrame:
+    """Malformed records per delivered file and reason, with the file's
+    record count, for monitoring deliveries."""
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
+    records = (
+        lines.where((F.col("line_number") > 1) & (text != ""))
+        .groupBy("file_name")
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+    _, bad = parse_statement_lines(lines)
+    counted = bad.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("quarantined"))
+    return counted.join(records, "file_name").select("file_name", "reason", "quarantined", "records")

@@ -79,3 +79,17 @@ def test_put_twice_leaves_the_table_unchanged(spark):
         return sorted((r["loan_number"], r["end_of_period"], json.dumps(r["item"], sort_keys=True)) for r in df.collect())
 
     assert rows(kv.kv_upsert(once, incoming)) == rows(once)
+
+
+def test_latest_items_from_rows_agree_with_item_upsert(spark, small):
+    from loanflow.plans.portfolio import cleaned
+
+    hist, latest = cleaned(spark, small, "loan_history"), cleaned(spark, small, "loan_latest")
+    by_rows = kv.latest_items(hist, latest)
+    by_items = kv.kv_upsert(kv.kv_items(hist), kv.kv_items(latest))
+
+    def keys(df):
+        return sorted((r["loan_number"], r["end_of_period"], r["source"]) for r in df.collect())
+
+    assert keys(by_rows) == keys(by_items)
+    assert by_rows.count() == by_rows.select("loan_number").distinct().count()
