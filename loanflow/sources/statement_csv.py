@@ -151,3 +151,36 @@ def quarantine_report(lines: DataFrame) -> DataFrame:
     _, bad = parse_statement_lines(lines)
     counted = bad.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("quarantined"))
     return counted.join(records, "file_name").select("file_name", "reason", "quarantined", "records")
+
+
+def load_statement_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Bulk load of delivered statement CSV files from a folder or glob.
+
+    Fields are comma-separated, double-quoted when they hold a comma, quote or
+    line feed (quotes doubled), and read by position into the 33 raw columns
+    after a header line.  Quoted line feeds are kept, so files are read whole
+    per task (``multiLine``); text is kept exactly and blank text stays ''.
+    Dates read as month/day/four-digit year with anything after a space
+    ignored; blank or invalid dates and numbers become NULL.
+
+    For field-count checks and quarantine of malformed records, load the
+    files' lines with :func:`ingest_statement_lines` instead.
+    """
+    text_schema = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS])
+    rows = (
+        spark.read.schema(text_schema)
+        .options(
+            header="true",
+            multiLine="true",
+            quote='"',
+            escape='"',
+            ignoreLeadingWhiteSpace="false",
+            ignoreTrailingWhiteSpace="false",
+            mode="PERMISSIVE",
+        )
+        .csv(path)
+    )
+    # The files have no NULL marker: a blank field is read as NULL and is ''.
+    texts = [F.coalesce(F.col(c), F.lit("")) for c in RAW_COLUMNS]
+    values = F.map_from_arrays(F.array(*map(F.lit, RAW_COLUMNS)), F.array(*texts))
+    return rows.select(*[_typed(values, f) for f in RAW_SCHEMA.fields])

@@ -42,6 +42,27 @@ def deliver(messages: DataFrame, fmt: str, options: Mapping[str, str], mode: str
         writer.mode(mode).save()
 
 
+def publish_stream(
+    clean: DataFrame,
+    fmt: str,
+    options: Mapping[str, str],
+    checkpoint: str,
+    topic: str = STATEMENT_TOPIC,
+    available_now: bool = True,
+):
+    """Publish a stream of cleaned rows continuously, one message per row; the
+    checkpoint keeps which input was published.  A broker sink delivers at
+    least once, so consumers drop repeats by partition and offset."""
+    writer = (
+        publish_messages(clean, topic)
+        .writeStream.format(fmt)
+        .options(**options)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    return writer.trigger(availableNow=True).start() if available_now else writer.start()
+
+
 def subscribe(spark: SparkSession, fmt: str, options: Mapping[str, str]) -> DataFrame:
     """A streaming DataFrame of messages from the earliest available offset.
 

@@ -174,3 +174,40 @@ def test_raw_schema_reads_back_from_tsv(spark, scratch):
     got = back.first()
     assert got["loan_number"] == "LN\t1" and got["region"] == "two\nlines" and got["borrower"] == ""
     assert got["orig_prin_amount"] != got["orig_prin_amount"]
+
+
+def test_load_statement_csv_from_files(spark, scratch):
+    from loanflow.schema import RAW_COLUMNS
+
+    # made-up delivered file for the test: a quoted line feed, blank text, a bad date, n/a
+    values = {c: "" for c in RAW_COLUMNS}
+    values.update({"end_of_period": "3/31/2021", "loan_number": "LN1", "project_name": '"two\nlines, ok"',
+                   "orig_prin_amount": "10.50", "closed_date": "02/30/2019", "cancelled_amount": "n/a",
+                   "effective_date": "04/30/2011 12:00:00 AM"})
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/part.csv", "w", newline="") as out:
+        out.write(",".join(RAW_COLUMNS) + "\n" + ",".join(values[c] for c in RAW_COLUMNS) + "\n")
+    row = statement_csv.load_statement_csv(spark, f"{scratch}/in").first()
+    assert row["project_name"] == "two\nlines, ok" and row["region"] == ""
+    assert row["orig_prin_amount"] == 10.5 and row["cancelled_amount"] is None
+    assert row["closed_date"] is None and str(row["effective_date"]) == "2011-04-30"
+
+
+def test_create_statement_table(spark, small, scratch):
+    raw = tables.statements(spark, small, "loan_latest")
+    files.create_statement_table(raw.select(*reversed(raw.columns)), "latest_statements", RAW_SCHEMA, f"{scratch}/t")
+    back = spark.table("latest_statements")
+    assert back.columns == raw.columns and same_rows(back, raw)
+
+
+def test_publish_stream_round_trip(spark, small, scratch):
+    clean = portfolio.cleaned(spark, small, "loan_latest")
+    clean.write.parquet(f"{scratch}/clean")
+    stream = spark.readStream.schema(CLEAN_SCHEMA).parquet(f"{scratch}/clean")
+    runner.run(messages.publish_stream(stream, "parquet", {"path": f"{scratch}/topic"}, f"{scratch}/ck"))
+    published = spark.read.parquet(f"{scratch}/topic").withColumns(
+        {"partition": F.lit(0), "offset": F.monotonically_increasing_id(), "timestamp": F.current_timestamp()}
+    )
+    back = messages.decoded_rows(messages.statement_records(published)).select(*clean.columns)
+    blank_as_null = clean.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in clean.dtypes])
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, blank_as_null.collect()), key=repr)
