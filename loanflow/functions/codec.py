@@ -83,7 +83,12 @@ def decode_row_array(value: Column, width: int = ROW_WIDTH) -> Column:
         F.schema_of_variant(parsed) == "STRING", F.try_parse_json(F.try_variant_get(parsed, "$", "string"))
     ).otherwise(parsed)
     strings = F.try_variant_get(inner, "$", "array<string>")
-    is_row = (F.schema_of_variant(inner) == "ARRAY<STRING>") & (F.array_size(strings) == width)
+    # A JSON null element is not a string, though the array's schema says STRING.
+    is_row = (
+        (F.schema_of_variant(inner) == "ARRAY<STRING>")
+        & (F.array_size(strings) == width)
+        & (F.array_size(F.array_compact(strings)) == width)
+    )
     reason = (
         F.when(value.isNull(), F.lit(NOT_JSON))
         .when(~F.is_valid_utf8(text), F.lit(NOT_UTF8))

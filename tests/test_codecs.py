@@ -29,11 +29,12 @@ def test_decode_single_and_double_encoded(spark):
     once = json.dumps(fields)
     twice = json.dumps(once)
     # made-up broken payloads for the test
-    values = [once.encode(), twice.encode(), b"\xff\xfe", b'["a", "b', json.dumps(fields[:31]).encode(), b"[1, 2]"]
+    with_null = json.dumps(fields[:31] + [None]).encode()
+    values = [once.encode(), twice.encode(), b"\xff\xfe", b'["a", "b', json.dumps(fields[:31]).encode(), b"[1, 2]", with_null]
     df = spark.createDataFrame([(v,) for v in values], "value binary")
     out = df.select(decode_row_array(F.col("value")).alias("d")).collect()
     assert out[0]["d"]["fields"] == fields and out[1]["d"]["fields"] == fields
-    assert [r["d"]["reason"] for r in out] == [None, None, "not_utf8", "not_json", "not_row", "not_row"]
+    assert [r["d"]["reason"] for r in out] == [None, None, "not_utf8", "not_json", "not_row", "not_row", "not_row"]
 
 
 def test_published_rows_decode_back(spark):
