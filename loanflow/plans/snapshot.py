@@ -8,6 +8,7 @@ checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from loanflow.operators import history as history_ops
 from loanflow.operators import kv, merge
 from loanflow.plans.portfolio import cleaned
 from loanflow.schema import CLEAN_SCHEMA
-from loanflow.session import run_dir
+from loanflow.session import path_exists, run_dir
 from loanflow.sinks import files
 from loanflow.streaming import messages
 
@@ -33,22 +34,35 @@ def stage_snapshot(spark: SparkSession, root: str, staged: str) -> DataFrame:
 def merge_snapshot_into_history(
     spark: SparkSession, root: str, work: str, on=merge.PERIOD_KEY
 ) -> tuple[DataFrame, DataFrame]:
-    """Stage the snapshot, merge it insert-only into cleaned history and write
-    the merged history table; returns ``(merged table, inserted rows)``.
-
-    History is written first and the inserted rows appended to it, so the
-    existing rows are never rewritten.
+    """Stage the snapshot, merge it insert-only into the history table under
+    ``work`` and return ``(merged table, rows this run inserted)``.
+
+    The history table is created from cleaned history on the first run and
+    only appended to afterwards, so existing rows are never rewritten.  Each
+    run's inserted rows are written to their own folder first and appended in
+    one step; a rerun after a committed merge inserts, and so publishes,
+    nothing.
     """
     staged = stage_snapshot(spark, root, f"{work}/staged/df_csv")
-    history = cleaned(spark, root, "loan_history")
     table = f"{work}/history"
-    history.write.mode("errorifexists").parquet(table)
+    if not path_exists(spark, table):
+        cleaned(spark, root, "loan_history").write.mode("errorifexists").parquet(table)
     current = spark.read.schema(CLEAN_SCHEMA).parquet(table)
-    inserted = merge.inserted_rows(current, staged, on)
-    inserted.write.mode("append").parquet(f"{work}/inserted")
-    inserted_back = spark.read.schema(CLEAN_SCHEMA).parquet(f"{work}/inserted")
-    inserted_back.write.mode("append").parquet(table)
-    return spark.read.schema(CLEAN_SCHEMA).parquet(table), inserted_back
+    batch = f"{work}/inserted/run={uuid.uuid4().hex}"
+    merge.inserted_rows(current, staged, on).write.mode("errorifexists").parquet(batch)
+    inserted = spark.read.schema(CLEAN_SCHEMA).parquet(batch)
+    inserted.write.mode("append").parquet(table)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(table), inserted
+
+
+def publish_inserted_rows(spark: SparkSession, root: str, work: str, topic_path: str) -> DataFrame:
+    """Merge the snapshot into the history under ``work`` and deliver one
+    message per inserted row to the file sink at ``topic_path``; returns the
+    messages of this run."""
+    _, inserted = merge_snapshot_into_history(spark, root, work)
+    published = messages.publish_messages(inserted)
+    messages.deliver(published, "parquet", {"path": topic_path})
+    return published
 
 
 def merge_new_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -83,9 +97,8 @@ def stage_csv_by_region(spark: SparkSession, root: str) -> DataFrame:
 def publish_new_rows(spark: SparkSession, root: str) -> DataFrame:
     """Messages for just the rows the merge inserts, delivered to a file sink."""
     work = run_dir(spark, "publish-new-rows")
-    _, inserted = merge_snapshot_into_history(spark, root, work)
     target = f"{work}/topic"
-    messages.deliver(messages.publish_messages(inserted), "parquet", {"path": target})
+    publish_inserted_rows(spark, root, work, target)
     return spark.read.parquet(target).select("topic", "key", "value")
 
 

@@ -93,3 +93,14 @@ def test_latest_items_from_rows_agree_with_item_upsert(spark, small):
 
     assert keys(by_rows) == keys(by_items)
     assert by_rows.count() == by_rows.select("loan_number").distinct().count()
+
+
+def test_rerun_after_committed_merge_publishes_nothing(spark, small, scratch):
+    from loanflow.plans.snapshot import publish_inserted_rows
+
+    first = publish_inserted_rows(spark, small, scratch, f"{scratch}/topic").count()
+    merged = spark.read.parquet(f"{scratch}/history").count()
+    second = publish_inserted_rows(spark, small, scratch, f"{scratch}/topic").count()
+    assert first > 0 and second == 0
+    assert spark.read.parquet(f"{scratch}/history").count() == merged
+    assert spark.read.parquet(f"{scratch}/topic").count() == first
