@@ -256,3 +256,19 @@ def principal_change_by_period(df: DataFrame) -> DataFrame:
         F.col("_p").cast("double").alias("principal"),
         (F.col("_p") - previous).cast("double").alias("change"),
     )
+
+
+def signing_before_approval(df: DataFrame) -> DataFrame:
+    """Per country, the rows whose agreement was signed before the board
+    approved it (negative days to sign), their share of the country's rows
+    rounded to 4 decimals, and the earliest signing in days before approval."""
+    early = F.col("days_to_sign_the_loan") < 0
+    return (
+        df.groupBy("country")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(early).alias("signed_before_approval"),
+            (-F.min(F.when(early, F.col("days_to_sign_the_loan")))).alias("max_days_early"),
+        )
+        .withColumn("share", round_half_up(F.col("signed_before_approval") / F.col("rows"), 4))
+    )

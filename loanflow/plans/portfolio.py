@@ -132,6 +132,10 @@ def missing_repayment_share(spark: SparkSession, root: str) -> DataFrame:
     return reports.missing_repayment_share(cleaned(spark, root))
 
 
+def signing_before_approval(spark: SparkSession, root: str) -> DataFrame:
+    return reports.signing_before_approval(cleaned(spark, root))
+
+
 def principal_change_by_period(spark: SparkSession, root: str) -> DataFrame:
     return reports.principal_change_by_period(cleaned(spark, root))
 
