@@ -3,9 +3,9 @@ difference between two snapshots of one period.
 
 Per-loan work is expressed as grouped aggregates and windows partitioned by
 ``loan_number``; a loan has one row per period, so no window partition grows
-with the table.  Rows are hash-partitioned on the loan number once, which
-satisfies both the per-(loan, period) aggregate and the per-loan window or
-aggregate after it, so each report shuffles its (pruned) rows only once.
+with the table.  Rows are first reduced by a grouped aggregate with map-side
+partial aggregation, so repeated copies of a row collapse before any shuffle,
+however many there are; only the reduced rows move for the per-loan step.
 """
 
 from __future__ import annotations
@@ -31,11 +31,7 @@ def status_transitions(df: DataFrame) -> DataFrame:
     pair of statuses.  A loan's status in a period is its smallest status
     there."""
     per_period = (
-        _dated_loans(df)
-        .select("loan_number", "end_of_period", "loan_status")
-        .repartition("loan_number")
-        .groupBy("loan_number", "end_of_period")
-        .agg(F.min("loan_status").alias("to_status"))
+        _dated_loans(df).groupBy("loan_number", "end_of_period").agg(F.min("loan_status").alias("to_status"))
     )
     previous = Window.partitionBy("loan_number").orderBy("end_of_period")
     moves = per_period.withColumn("from_status", F.lag("to_status").over(previous)).where(
@@ -64,7 +60,6 @@ def snapshot_diff(history: DataFrame, latest: DataFrame, period) -> DataFrame:
     rows = (
         side(history, 1)
         .unionByName(side(latest, 0))
-        .repartition("loan_number")
         .groupBy(*cols)
         .agg(F.max("_in_h").alias("_in_h"), F.max("_in_l").alias("_in_l"))
     )
