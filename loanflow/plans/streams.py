@@ -28,18 +28,12 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def consume_statement_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Decoded statement rows, one per record; undecodable ones go to a
-    quarantine folder by a second query over the same topic."""
+    """Decoded statement rows, one per record, with undecodable records set
+    aside in a quarantine folder by the same query."""
     work = run_dir(spark, "consume")
-    runner.run(
-        runner.append_to_folder(messages.decoded_rows(_records(spark, root)), f"{work}/rows", f"{work}/ck-rows")
-    )
-    runner.run(
-        runner.append_to_folder(
-            messages.quarantined_records(_records(spark, root)), f"{work}/quarantine", f"{work}/ck-quarantine"
-        )
-    )
-    return spark.read.parquet(f"{work}/rows")
+    outputs = {f"{work}/rows": messages.decoded_rows, f"{work}/quarantine": messages.quarantined_records}
+    runner.run(runner.split_each_batch(_records(spark, root), outputs, f"{work}/ck"))
+    return runner.read_batches(spark, f"{work}/rows", messages.DECODED_SCHEMA)
 
 
 def stream_quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanflow.functions.codec import decode_row_array, row_json_array, typed_fields
 from loanflow.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, MESSAGE_SCHEMA
@@ -23,6 +24,20 @@ from loanflow.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, MESSAGE_SCHEMA
 STATEMENT_TOPIC = "loans"
 RECORD_KEY = ["topic", "partition", "offset"]
 
+# Decoded statement rows and quarantined records as consumers write them.
+DECODED_SCHEMA = T.StructType(
+    [MESSAGE_SCHEMA["partition"], MESSAGE_SCHEMA["offset"], MESSAGE_SCHEMA["timestamp"], *CLEAN_SCHEMA.fields]
+)
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        MESSAGE_SCHEMA["partition"],
+        MESSAGE_SCHEMA["offset"],
+        MESSAGE_SCHEMA["timestamp"],
+        MESSAGE_SCHEMA["value"],
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
 
 def publish_messages(clean: DataFrame, topic: str = STATEMENT_TOPIC) -> DataFrame:
     """One unkeyed message per cleaned row: ``(topic, key, value)``."""

@@ -9,9 +9,14 @@ is run again after a failure writes the same result again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from loanflow.session import path_exists
+
 
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
@@ -51,6 +56,39 @@ def replace_each_batch(
     return _trigger(writer, available_now, interval).start()
 
 
+def split_each_batch(
+    stream: DataFrame,
+    outputs: dict[str, Callable[[DataFrame], DataFrame]],
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Write several outputs of one stream, each ``path -> transform`` of the
+    batch, from a single query, so the source is read and de-duplicated once.
+
+    Each batch writes to ``<path>/batch=<id>``, replaced when the batch runs
+    again after a failure, so every output is exactly once.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        for path, transform in outputs.items():
+            transform(batch).write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+        batch.unpersist()
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_batches(spark, path: str, schema: T.StructType) -> DataFrame:
+    """The rows written by :func:`split_each_batch` to one output (none yet
+    gives an empty table)."""
+    with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(with_batch).parquet(path).select(*schema.fieldNames())
+
+
 def run(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish, raising its error if any."""
     query.awaitTermination()

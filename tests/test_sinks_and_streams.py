@@ -211,3 +211,22 @@ def test_publish_stream_round_trip(spark, small, scratch):
     back = messages.decoded_rows(messages.statement_records(published)).select(*clean.columns)
     blank_as_null = clean.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in clean.dtypes])
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, blank_as_null.collect()), key=repr)
+
+
+def test_split_stream_restart_writes_each_output_once(spark, small, scratch):
+    msgs = split_topic(spark, small, f"{scratch}/parts")
+    topic = f"{scratch}/topic"
+    os.makedirs(topic)
+    outputs = {f"{scratch}/rows": messages.decoded_rows, f"{scratch}/bad": messages.quarantined_records}
+    for part in ["a", "b"]:
+        for f in os.listdir(f"{scratch}/parts/{part}"):
+            if f.endswith(".parquet"):
+                os.link(f"{scratch}/parts/{part}/{f}", f"{topic}/{part}-{f}")
+        records = messages.statement_records(messages.subscribe(spark, "parquet", {"path": topic}))
+        runner.run(runner.split_each_batch(records, outputs, f"{scratch}/ck"))
+    rows = runner.read_batches(spark, f"{scratch}/rows", messages.DECODED_SCHEMA)
+    bad = runner.read_batches(spark, f"{scratch}/bad", messages.QUARANTINE_SCHEMA)
+    batch = messages.statement_records(msgs)
+    assert sorted(map(tuple, rows.collect()), key=repr) == sorted(map(tuple, messages.decoded_rows(batch).collect()), key=repr)
+    assert bad.count() == messages.quarantined_records(batch).count()
+    assert rows.count() == rows.select("partition", "offset").distinct().count()
