@@ -29,6 +29,28 @@ def _trim_zeros(decimal_text: Column) -> Column:
     return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
 
 
+# Spark's text of a float or double with an exponent: sign, one digit, point,
+# digits, ``E`` and the exponent.
+EXPONENT_TEXT = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+
+
+def _expand_exponent(text: Column) -> Column:
+    """``3.5716E7`` to ``35716000.0`` and ``1.5E-3`` to ``0.0015``: the
+    mantissa's digits shifted by the exponent, padded with zeros."""
+    sign = F.regexp_extract(text, EXPONENT_TEXT, 1)
+    raw_digits = F.concat(F.regexp_extract(text, EXPONENT_TEXT, 2), F.regexp_extract(text, EXPONENT_TEXT, 3))
+    stripped = F.rtrim(raw_digits, F.lit("0"))
+    digits = F.when(stripped == "", F.lit("0")).otherwise(stripped)
+    exponent = F.regexp_extract(text, EXPONENT_TEXT, 4).cast("int")
+    whole_width = exponent + 1
+    whole = F.when(exponent >= 0, F.rpad(digits, whole_width, "0")).otherwise(F.lit("0"))
+    rest = F.when(
+        exponent >= 0, F.substring(digits, whole_width + 1, F.length(digits))
+    ).otherwise(F.concat(F.repeat(F.lit("0"), -exponent - 1), digits))
+    fraction = F.when(rest == "", F.lit("0")).otherwise(rest)
+    return F.concat(sign, whole, F.lit("."), fraction)
+
+
 def number_text(col: Column) -> Column:
     """Shortest decimal text of a finite float or double, without an exponent
     (``3.5716E7`` becomes ``35716000.0``; both zeros are ``0.0``);
@@ -38,11 +60,10 @@ def number_text(col: Column) -> Column:
     two-decimal cast that converts back to the same value, with trailing zeros
     trimmed; below 10^18 two-decimal values are further apart than doubles, so
     that text is the shortest.  Any other value uses Spark's shortest text,
-    expanded through a decimal when it has an exponent.
+    with an exponent expanded into plain digits.
     """
     cents = col.try_cast("decimal(20,2)")
     text = col.cast("string")
-    expanded = _trim_zeros(text.try_cast("decimal(38,18)").cast("string"))
     return (
         F.when(col.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(col), F.lit("NaN"))
@@ -50,7 +71,7 @@ def number_text(col: Column) -> Column:
         .when(col == F.lit(-INFINITY), F.lit("-Infinity"))
         .when(col == F.lit(0), F.lit("0.0"))
         .when(cents.cast("double") == col.cast("double"), _trim_zeros(cents.cast("string")))
-        .when(text.contains("E"), F.coalesce(expanded, text))
+        .when(text.contains("E"), _expand_exponent(text))
         .otherwise(text)
     )
 
