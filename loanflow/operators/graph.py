@@ -6,11 +6,12 @@ group, labelled by its smallest code.
 
 The components are found by min-label propagation on the bipartite graph:
 every name takes the smallest label of its codes, every code the smallest label
-of its names, until no label changes.  Each round is two joins and two grouped
-minimums, so the work is distributed however large the graph; the number of
-rounds is bounded by the longest chain of links.  Labels are checkpointed to
-the session's checkpoint folder each round so the plan does not grow with the
-number of rounds.
+of its names, until no label changes.  Each round is a few joins and grouped
+minimums, so the work is distributed however large the graph.  Each round also
+lets a code take the label of its label (pointer jumping), so the reach doubles
+and the number of rounds grows with the logarithm of the longest chain of
+links.  Labels are checkpointed to the session's checkpoint folder each round so
+the plan does not grow with the number of rounds.
 """
 
 from __future__ import annotations
@@ -43,14 +44,23 @@ def connected_codes(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
         name_labels = (
             edges.join(labels, "country_code").groupBy("country").agg(F.min("label").alias("label"))
         )
-        code_labels = (
+        hop = (
             edges.join(name_labels, "country")
             .groupBy("country_code")
             .agg(F.min("label").alias("label"))
             .join(labels.withColumnRenamed("label", "_old"), "country_code")
             .select("country_code", F.least("label", "_old").alias("label"), "_old")
-            .checkpoint()
         )
+        # Pointer jumping: a code also takes the label of its label, which is a
+        # code of the same group, so the reach doubles every round.
+        jumped = hop.join(
+            hop.select(F.col("country_code").alias("_via"), F.col("label").alias("_via_label")),
+            F.col("label") == F.col("_via"),
+            "left",
+        )
+        code_labels = jumped.select(
+            "country_code", F.least("label", F.coalesce("_via_label", "label")).alias("label"), "_old"
+        ).checkpoint()
         changed = code_labels.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = code_labels.drop("_old")
         if changed == 0:
