@@ -1,10 +1,12 @@
 """Running streaming queries to a table folder with a checkpoint.
 
 Row streams go to a Parquet file sink, which commits each micro-batch in its
-own log, so a restarted query neither loses nor repeats rows.  Aggregates run
-in complete mode and replace their table with each batch's result, so the
-table always equals the aggregate over everything read so far; a batch that
-is run again after a failure writes the same result again.
+own log, so a restarted query neither loses nor repeats rows.  A stream with
+several outputs writes each batch to folders named by its batch id, which a
+batch run again after a failure replaces.  Aggregates run in complete mode and
+replace their table with each batch's result, so the table always equals the
+aggregate over everything read so far; a batch that is run again after a
+failure writes the same result again.
 """
 
 from __future__ import annotations
