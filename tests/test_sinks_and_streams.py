@@ -230,3 +230,20 @@ def test_split_stream_restart_writes_each_output_once(spark, small, scratch):
     assert sorted(map(tuple, rows.collect()), key=repr) == sorted(map(tuple, messages.decoded_rows(batch).collect()), key=repr)
     assert bad.count() == messages.quarantined_records(batch).count()
     assert rows.count() == rows.select("partition", "offset").distinct().count()
+
+
+def test_csv_read_with_a_catalog_tables_schema(spark, scratch):
+    spark.sql(f"CREATE TABLE IF NOT EXISTS shaped (a STRING, b INT, d DATE) USING parquet LOCATION '{scratch}/shaped'")
+    with open(f"{scratch}/in.csv", "w") as out:
+        out.write("x,1,2021-03-31\ny,not a number,2021-02-30\n")
+    rows = sorted(tables.scan_csv_like_table(spark, f"{scratch}/in.csv", "shaped").collect(), key=repr)
+    assert rows[0]["a"] == "x" and rows[0]["b"] == 1 and str(rows[0]["d"]) == "2021-03-31"
+    assert rows[1]["b"] is None and rows[1]["d"] is None
+
+
+def test_lookup_csv_with_quoted_commas(spark, scratch):
+    # made-up lookup file for the test, with CRLF line ends and a quoted comma
+    with open(f"{scratch}/lookup.csv", "w", newline="") as out:
+        out.write('country_code,country\r\nKR,"Korrin, Republic of"\r\nNA,Noruhold\r\n')
+    got = {r["country_code"]: r["country"] for r in tables.scan_lookup_csv(spark, f"{scratch}/lookup.csv", "country_code", "country").collect()}
+    assert got == {"KR": "Korrin, Republic of", "NA": "Noruhold"}
