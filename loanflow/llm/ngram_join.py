@@ -42,7 +42,9 @@ SPARE = 0.1
 #: What it costs, in index entries, that a segment has one shingle at most and unrelated sets share it.
 THIN_COST = 20
 #: Pairs left for each index entry at which comparing them all is cheaper than another round.
-PAIRS_PER_ENTRY = 4
+PAIRS_PER_ENTRY = 16
+#: Numbers in the outline of a set.
+OUTLINE = 128
 
 
 @dataclass(frozen=True)
@@ -159,18 +161,30 @@ def _index(docs: DataFrame, key: str, text: str, words: int, threshold: int) ->
     return rows.mapInPandas(indexed, "entry long, id long")
 
 
+def outline(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of ``OUTLINE`` classes, up to 255.  The differences between two outlines
+    add up to no more than the shingles that are in only one of the sets."""
+    return np.minimum(np.bincount((shingles % np.uint64(OUTLINE)).astype(np.int64), minlength=OUTLINE), 255).astype(np.uint8).tobytes()
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets have the similarity."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("_b"))
-    common = F.size(F.array_intersect("_a", "_b"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .withColumn("_common", common)
-        .where(100 * F.col("_common") >= threshold * (F.size("_a") + F.size("_b") - F.col("_common")))
-        .select("a", "b")
-    )
+    """The pairs ``(a, b)`` whose sets have the similarity.  Sets are only fetched for pairs whose outlines allow it."""
+
+    @F.pandas_udf("long")
+    def apart(left: pd.Series, right: pd.Series) -> pd.Series:
+        rows = lambda outlines: np.frombuffer(b"".join(outlines), np.uint8).reshape(-1, OUTLINE).astype(np.int16)
+        return pd.Series(np.abs(rows(left) - rows(right)).sum(axis=1, dtype=np.int64))
+
+    short = sets.select("id", "outline", F.size("shingles").alias("n"))
+    of = lambda table, side: table.select(*(F.col(c).alias(side if c == "id" else f"{c}_{side}") for c in table.columns))
+    allowed = F.floor((F.col("n_a") + F.col("n_b")) * (100 - threshold) / (100 + threshold))
+    near = pairs.join(of(short, "a"), "a").join(of(short, "b"), "b").where(F.abs(F.col("n_a") - F.col("n_b")) <= allowed)
+    near = near.where(apart("outline_a", "outline_b") <= allowed).select("a", "b")
+    whole = sets.select("id", "shingles")
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    compared = near.join(of(whole, "a"), "a").join(of(whole, "b"), "b").withColumn("common", common)
+    both = F.size("shingles_a") + F.size("shingles_b") - F.col("common")
+    return compared.where(100 * F.col("common") >= threshold * both).select("a", "b")
 
 
 def _remaining_links(sets: DataFrame, links: DataFrame, threshold: int) -> DataFrame:
@@ -183,7 +197,7 @@ def _remaining_links(sets: DataFrame, links: DataFrame, threshold: int) -> DataF
             if entries:
                 yield pd.DataFrame({"entry": np.concatenate(entries).astype(np.int64), "id": np.repeat(batch["id"].to_numpy(), [len(x) for x in entries])})
 
-    entries = sets.mapInPandas(indexed, "entry long, id long").distinct().checkpoint()
+    entries = sets.select("id", "shingles").mapInPandas(indexed, "entry long, id long").distinct().checkpoint()
     turn, progress = 0, True
     while True:
         labels = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("label"))
@@ -235,9 +249,10 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
 
     def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "shingles": [shingle_set(x, words).astype(np.int64) for x in batch["text"]]})
+            sets = [shingle_set(x, words) for x in batch["text"]]
+            yield pd.DataFrame({"id": batch["id"], "shingles": [x.astype(np.int64) for x in sets], "outline": [outline(x) for x in sets]})
 
-    sets = rows.mapInPandas(sets_of, "id long, shingles array<long>").checkpoint()
+    sets = rows.mapInPandas(sets_of, "id long, shingles array<long>, outline binary").checkpoint()
     nearest = met.groupBy("a").agg(F.min("b").alias("b"))
     links = _remaining_links(sets, _linked(nearest, sets, threshold).checkpoint(), threshold)
     links = links.union(copies.where("id != first"))
