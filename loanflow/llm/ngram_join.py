@@ -43,8 +43,10 @@ SPARE = 0.1
 THIN_COST = 20
 #: Pairs left for each index entry at which comparing them all is cheaper than another round.
 PAIRS_PER_ENTRY = 16
+#: Links for each index entry below which another round isn't worth it.
+LEAST_PROGRESS = 0.001
 #: Numbers in the outline of a set.
-OUTLINE = 128
+OUTLINE = 64
 
 
 @dataclass(frozen=True)
@@ -219,7 +221,7 @@ def _remaining_links(sets: DataFrame, links: DataFrame, threshold: int) -> DataF
         found = _linked(pairs.select(F.col("id").alias("a"), "b").distinct(), sets, threshold).checkpoint()
         if last:
             return links.union(found)
-        progress = not found.isEmpty()
+        progress = found.count() >= LEAST_PROGRESS * n
         links, turn = links.union(found).checkpoint(), turn + 1
 
 

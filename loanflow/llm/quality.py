@@ -84,9 +84,9 @@ def document_lines(docs: DataFrame, key: str, host: str, text: str = "text") ->
     """``(key, host, content, place, line, words)``: one row per line with a word.
 
     ``content`` is a hash of the text and ``line`` one of the line, which ignores
-    letter case, digits and the width of white space.
+    letter case, the width of white space and which digits there are.
     """
-    plain = F.regexp_replace(F.lower(F.col(text)), "[ \\t\\x0B\\f\\r0-9]+", " ")
+    plain = F.translate(F.regexp_replace(F.lower(F.col(text)), "[ \\t\\x0B\\f\\r]+", " "), "123456789", "0" * 9)
     lines = F.transform(F.split(plain, " ?\n ?"), lambda x: F.struct(F.xxhash64(x).alias("line"), F.size(words_of(x)).alias("words")))
     rows = docs.select(F.col(key).alias("key"), F.col(host).alias("host"), F.xxhash64(text).alias("content"), F.posexplode(lines).alias("place", "_line"))
     return rows.select("key", "host", "content", "place", "_line.line", "_line.words").where("words > 0")
