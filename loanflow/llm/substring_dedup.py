@@ -117,13 +117,13 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     other's words; documents without a key are neither searched nor cut.  Columns
     of the three names are replaced.
     """
-    rows = docs.withColumns({"_id": F.col(key).cast("long"), "_content": F.xxhash64(text), "_text": F.col(text).cast("binary")})
-    texts = rows.where("_id IS NOT NULL AND _text IS NOT NULL").select("_id", "_content", "_text")
+    rows = docs.withColumns({"_id": F.col(key).cast("long"), "_content": F.xxhash64(text)})
+    texts = rows.select("_id", "_content", F.col(text).cast("binary").alias("_text")).where("_id IS NOT NULL AND _text IS NOT NULL")
 
     @F.pandas_udf("n_words long, n_removed long, kept_text string")
     def kept(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([cut(*row) for row in zip(texts, places)], columns=["n_words", "n_removed", "kept_text"], index=texts.index)
 
-    found = rows.join(repeated_windows(texts), ["_id", "_content"], "left").withColumn("_kept", kept("_text", "_places"))
+    found = rows.join(repeated_windows(texts), ["_id", "_content"], "left").withColumn("_kept", kept(F.col(text).cast("binary"), "_places"))
     names = ("n_words", "n_removed", "kept_text")
     return found.select(*(c for c in docs.columns if c not in names), *(f"_kept.{name}" for name in names))
