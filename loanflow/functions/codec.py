@@ -91,6 +91,14 @@ def row_json_array(schema: T.StructType = CLEAN_SCHEMA) -> Column:
     return F.to_json(F.array(*[F.coalesce(field_text(f.name, f.dataType), F.lit("")) for f in schema.fields]))
 
 
+def is_json_value(text: Column) -> Column:
+    """Whether a text is one JSON value and nothing else: it can stand as a single element of an array and as a
+    single member of an object."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    keys = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit(',"e":0}')))
+    return F.coalesce(alone & (keys == F.array(F.lit("v"), F.lit("e"))), F.lit(False))
+
+
 def decode_row_array(value: Column, width: int = ROW_WIDTH) -> Column:
     """Decode a message value into ``struct(fields array<string>, reason)``.
 
@@ -100,9 +108,12 @@ def decode_row_array(value: Column, width: int = ROW_WIDTH) -> Column:
     """
     text = value.cast("string")
     parsed = F.try_parse_json(text)
+    again = F.try_variant_get(parsed, "$", "string")
     inner = F.when(
-        F.schema_of_variant(parsed) == "STRING", F.try_parse_json(F.try_variant_get(parsed, "$", "string"))
+        F.schema_of_variant(parsed) == "STRING", F.when(is_json_value(again), F.try_parse_json(again))
     ).otherwise(parsed)
+    # An object that repeats a key is JSON, though it can't be parsed to a variant.
+    is_json = is_json_value(text) & (parsed.isNotNull() | text.contains("{"))
     strings = F.try_variant_get(inner, "$", "array<string>")
     # A JSON null element is not a string, though the array's schema says STRING.
     is_row = (
@@ -113,7 +124,7 @@ def decode_row_array(value: Column, width: int = ROW_WIDTH) -> Column:
     reason = (
         F.when(value.isNull(), F.lit(NOT_JSON))
         .when(~F.is_valid_utf8(text), F.lit(NOT_UTF8))
-        .when(parsed.isNull(), F.lit(NOT_JSON))
+        .when(~is_json, F.lit(NOT_JSON))
         .when(F.coalesce(is_row, F.lit(False)), F.lit(None).cast("string"))
         .otherwise(F.lit(NOT_ROW))
     )

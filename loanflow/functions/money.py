@@ -1,8 +1,10 @@
 """Aggregates over money columns.
 
-Amounts carry at most two decimals.  Summing them as decimals makes a total
-exact, so it does not depend on how rows are partitioned or in which order
-partial sums are combined; the result is returned as a double.
+Amounts usually carry at most two decimals.  Summing those as decimals makes a
+total exact, so it does not depend on how rows are partitioned or in which order
+partial sums are combined.  Amounts that a decimal would change, because they are
+very large or have more decimals, are summed as doubles and added.  NULL, NaN and
+infinite amounts contribute nothing.
 """
 
 from __future__ import annotations
@@ -17,14 +19,25 @@ def _column(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def money_parts(col: Column | str) -> tuple[Column, Column]:
+    """The sum of the amounts that are exact as decimals, and that of all others as a double."""
+    amount = _column(col).cast("double")
+    cents = amount.try_cast(MONEY_DECIMAL)
+    exact = F.coalesce(cents.cast("double") == amount, F.lit(False))
+    finite = F.abs(amount) < float("inf")
+    return F.sum(F.when(exact, cents)), F.sum(F.when(~exact & finite, amount))
+
+
 def money_sum(col: Column | str) -> Column:
-    """Exact sum of a money column, as a double; NULL and NaN contribute nothing."""
-    return F.sum(_column(col).try_cast(MONEY_DECIMAL)).cast("double")
+    """Sum of a money column, as a double; NULL without any amount."""
+    exact, other = money_parts(col)
+    return F.when(other.isNull(), exact.cast("double")).otherwise(F.coalesce(exact.cast("double"), F.lit(0.0)) + other)
 
 
 def money_total(col: Column | str) -> Column:
-    """Exact sum truncated toward zero to a long."""
-    return F.sum(_column(col).try_cast(MONEY_DECIMAL)).cast("long")
+    """Sum truncated toward zero to a long."""
+    exact, other = money_parts(col)
+    return F.when(other.isNull(), exact.cast("long")).otherwise((F.coalesce(exact.cast("double"), F.lit(0.0)) + other).cast("long"))
 
 
 def round_half_up(col: Column, scale: int = 0) -> Column:

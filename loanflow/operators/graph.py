@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from loanflow.operators.lookups import usable_pairs
 from loanflow.session import shared_dir
 
-MAX_ROUNDS = 1_000
-
 
 def alias_edges(*pair_sets: DataFrame) -> DataFrame:
     """Distinct usable ``(country_code, country)`` edges of several pair sets."""
@@ -34,13 +32,13 @@ def alias_edges(*pair_sets: DataFrame) -> DataFrame:
     return edges.distinct()
 
 
-def connected_codes(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_codes(edges: DataFrame) -> DataFrame:
     """``(country_code, group_code)``: the smallest code linked to each code."""
     spark = edges.sparkSession
     shared_dir(spark)
     edges = edges.checkpoint()
     labels = edges.select("country_code", F.col("country_code").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         name_labels = (
             edges.join(labels, "country_code").groupBy("country").agg(F.min("label").alias("label"))
         )
@@ -65,7 +63,6 @@ def connected_codes(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
         labels = code_labels.drop("_old")
         if changed == 0:
             return labels.withColumnRenamed("label", "group_code")
-    raise RuntimeError(f"alias groups did not converge in {max_rounds} rounds")
 
 
 def country_alias_groups(*pair_sets: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanflow.functions.dates import INFINITY, days_between
-from loanflow.functions.money import money_sum, money_total, round_half_up
+from loanflow.functions.money import money_parts, money_sum, money_total, round_half_up
 from loanflow.schema import CANCELLED_STATUSES, FULLY_REPAID, MISSING_DATE
 
 
@@ -244,17 +244,24 @@ def principal_change_by_period(df: DataFrame) -> DataFrame:
     """Summed principal per country and statement period, with the change from
     the country's previous period (NULL for its first).  Periods filled with
     the missing-date sentinel are left out."""
+    exact, other = money_parts("orig_prin_amount")
     by_period = (
         df.where(F.col("end_of_period") != F.lit(MISSING_DATE))
         .groupBy("country", "end_of_period")
-        .agg(F.sum(F.col("orig_prin_amount").try_cast("decimal(18,2)")).alias("_p"))
+        .agg(exact.alias("_exact"), other.alias("_other"))
     )
-    previous = F.lag("_p").over(Window.partitionBy("country").orderBy("end_of_period"))
+    order = Window.partitionBy("country").orderBy("end_of_period")
+    # Without amounts that need doubles, principal and change stay exact.
+    part = lambda name: F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+    whole = F.when(F.col("_other").isNull(), F.col("_exact").cast("double")).otherwise(part("_exact") + part("_other"))
+    by_period = by_period.withColumn("_p", whole).withColumns({f"{c}_before": F.lag(c).over(order) for c in ("_exact", "_other", "_p")})
+    exact_change = (F.col("_exact") - F.col("_exact_before")).cast("double")
+    change = F.when(F.coalesce("_other", "_other_before").isNull(), exact_change).otherwise(F.col("_p") - F.col("_p_before"))
     return by_period.select(
         "country",
         "end_of_period",
-        F.col("_p").cast("double").alias("principal"),
-        (F.col("_p") - previous).cast("double").alias("change"),
+        F.col("_p").alias("principal"),
+        change.alias("change"),
     )
 
 

@@ -1,7 +1,7 @@
 """Borrower name translation into the borrower dictionary.
 
-Translation is a per-name call to a caller-supplied translator, the one step
-that runs Python on the executors.  It sees each distinct non-empty name once,
+Names are looked up in a dictionary by a join, or given to a caller-supplied
+translator, the one step that runs Python on the executors.  It sees each distinct non-empty name once,
 in Arrow batches through ``mapInPandas``, and the result is meant to be saved
 so the translator is never asked twice.
 """
@@ -18,35 +18,25 @@ from loanflow.operators.lookups import translation_dictionary
 
 Translator = Callable[[pd.Series], pd.Series]
 
-# Largest dictionary a dictionary translator ships to the executors.
-DICTIONARY_MAX_ROWS = 100_000
+
+def distinct_names(df: DataFrame, col: str) -> DataFrame:
+    names = df.select(F.col(col).alias("borrower"))
+    return names.where(F.col("borrower").isNotNull() & (F.col("borrower") != "")).distinct()
 
 
 def build_translations(df: DataFrame, translate: Translator, col: str = "borrower") -> DataFrame:
     """``(borrower, translated)`` for every distinct non-empty value of ``col``."""
-    names = df.select(F.col(col).alias("borrower")).where(
-        F.col("borrower").isNotNull() & (F.col("borrower") != "")
-    ).distinct()
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"borrower": batch["borrower"], "translated": translate(batch["borrower"])})
 
-    return names.mapInPandas(apply, "borrower string, translated string")
-
-
-def dictionary_translator(translations: DataFrame, max_rows: int = DICTIONARY_MAX_ROWS) -> Translator:
-    """A translator answering from a known dictionary (the smallest translation
-    per exact name) and keeping other names unchanged.  The dictionary is
-    checked against ``max_rows`` before it is sent to the executors."""
-    dictionary = translation_dictionary(translations)
-    if dictionary.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"dictionary has more than {max_rows} entries")
-    known = {r["borrower"]: r["translated"] for r in dictionary.collect()}
-    shared = translations.sparkSession.sparkContext.broadcast(known)
+    return distinct_names(df, col).mapInPandas(apply, "borrower string, translated string")
 
-    def translate(names: pd.Series) -> pd.Series:
-        table = shared.value
-        return names.map(lambda name: table.get(name, name))
 
-    return translate
+def translate_from_dictionary(df: DataFrame, translations: DataFrame, col: str = "borrower") -> DataFrame:
+    """``(borrower, translated)`` for every distinct non-empty value of ``col``, from a known dictionary
+    (the smallest translation per exact name); names without an entry are kept."""
+    names = distinct_names(df, col)
+    named = names.join(translation_dictionary(translations), "borrower", "left")
+    return named.select("borrower", F.coalesce("translated", "borrower").alias("translated"))

@@ -37,7 +37,11 @@ TSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
 }
-TSV_READ_OPTIONS = {k: v for k, v in TSV_OPTIONS.items() if k != "emptyValue"} | {"multiLine": "true", "mode": "FAILFAST"}
+TSV_READ_OPTIONS = {k: v for k, v in TSV_OPTIONS.items() if k != "emptyValue"} | {
+    "lineSep": "\n",  # else a carriage return inside a text ends the row
+    "multiLine": "true",
+    "mode": "FAILFAST",
+}
 
 
 def read_source(

@@ -54,8 +54,7 @@ def split_fields(text):
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1), _unquote)
 
 
-def _typed(values, field: T.StructField):
-    raw = F.element_at(values, F.lit(field.name))
+def _typed(raw, field: T.StructField):
     if isinstance(field.dataType, T.DateType):
         return parse_us_date(raw).alias(field.name)
     if isinstance(field.dataType, T.FloatType):
@@ -70,29 +69,24 @@ def parse_statement_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``(file_name, line_number, line, ...)``.
 
     ``rows`` has the 33 raw columns plus ``file_name``; repeated lines stay
-    repeated.  Text is kept exactly; blank or unparsable dates and numbers
+    repeated.  The first line of a file is its header and is skipped; fields
+    are read by position.  Text is kept exactly; blank or unparsable dates and numbers
     become NULL.
     """
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
     cleaned = lines.select("file_name", "line_number", "line", text.alias("_text"))
-    headers = cleaned.where(F.col("line_number") == 1).select(
-        F.col("file_name").alias("_h_file"), split_fields(F.col("_text")).alias("_header")
-    )
     records = cleaned.where((F.col("line_number") > 1) & (F.col("_text") != ""))
-    records = records.join(headers, records["file_name"] == headers["_h_file"], "left").withColumn("_fields", split_fields(F.col("_text")))
-    width = F.coalesce(F.size("_header"), F.lit(len(RAW_COLUMNS)))
+    records = records.withColumn("_fields", split_fields(F.col("_text")))
     reason = (
         F.when(~F.col("_text").rlike(RECORD_PATTERN), F.lit(BAD_QUOTING))
-        .when(F.size("_fields") != width, F.lit(FIELD_COUNT))
         .when(F.size("_fields") != len(RAW_COLUMNS), F.lit(FIELD_COUNT))
     )
     checked = records.withColumn("_reason", reason)
     quarantine = checked.where(F.col("_reason").isNotNull()).select(
         "file_name", "line_number", "line", F.col("_reason").alias("reason")
     )
-    values = F.map_from_arrays(F.coalesce(F.col("_header"), F.array(*map(F.lit, RAW_COLUMNS))), F.col("_fields"))
-    good = checked.where(F.col("_reason").isNull()).withColumn("_values", values)
-    rows = good.select(*[_typed(F.col("_values"), f) for f in RAW_SCHEMA.fields], "file_name")
+    good = checked.where(F.col("_reason").isNull())
+    rows = good.select(*[_typed(F.get("_fields", F.lit(i)), f) for i, f in enumerate(RAW_SCHEMA.fields)], "file_name")
     return rows, quarantine
 
 
@@ -115,7 +109,7 @@ def ingest_statement_lines(
     whole table as read back.
     """
     if path_exists(spark, target):
-        done = spark.read.parquet(target).select("file_name").distinct()
+        done = spark.read.schema(INGESTED_SCHEMA).parquet(target).select("file_name").distinct()
         lines = lines.join(done, "file_name", "left_anti")
     rows, bad = parse_statement_lines(lines)
     bad.write.mode("append").parquet(quarantine_path)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanflow.functions.codec import decode_row_array, row_json_array, typed_fields
+from loanflow.functions.money import money_sum
 from loanflow.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, MESSAGE_SCHEMA
 
 STATEMENT_TOPIC = "loans"
@@ -166,9 +167,7 @@ def region_totals(rows: DataFrame) -> DataFrame:
     holds one row per region."""
     return rows.groupBy("region").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.sum(F.coalesce(F.col("orig_prin_amount").try_cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)")))
-        .cast("double")
-        .alias("principal"),
+        F.coalesce(money_sum("orig_prin_amount"), F.lit(0.0)).alias("principal"),
     )
 
 

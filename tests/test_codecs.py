@@ -6,9 +6,12 @@ import datetime as dt
 import json
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from loanflow.functions.codec import decode_row_array, number_text, typed_fields
+from loanflow.functions.money import money_sum, money_total
 from loanflow.operators import cleaning
 from loanflow.schema import CLEAN_COLUMNS, RAW_COLUMNS
 from loanflow.sources.statement_csv import parse_statement_lines
@@ -109,15 +112,30 @@ def test_malformed_records_are_quarantined(spark):
     assert reasons == ["bad_quoting", "bad_quoting", "field_count", "field_count"]
 
 
-def test_columns_follow_the_header_order(spark):
-    header = ",".join(reversed(RAW_COLUMNS))
-    values = {c: "" for c in RAW_COLUMNS}
-    values.update({"loan_number": "LN9", "region": "North"})
-    line = ",".join(values[c] for c in reversed(RAW_COLUMNS))
-    df = spark.createDataFrame(
-        [("g.csv", 1, header, dt.datetime(2021, 7, 1)), ("g.csv", 2, line, dt.datetime(2021, 7, 1))],
-        "file_name string, line_number long, line string, received_at timestamp",
-    )
-    rows, _ = parse_statement_lines(df)
-    row = rows.first()
-    assert row["loan_number"] == "LN9" and row["region"] == "North"
+def test_fields_are_read_by_position_whatever_the_header_says(spark):
+    line = ",".join({"loan_number": "LN9", "region": "North"}.get(c, "") for c in RAW_COLUMNS)
+    for header in (",".join(RAW_COLUMNS), "End Of Period,Loan Number", "a,a,a", ""):
+        lines = [("g.csv", 1, header, dt.datetime(2021, 7, 1)), ("g.csv", 2, line, dt.datetime(2021, 7, 1))]
+        rows, bad = parse_statement_lines(
+            spark.createDataFrame(lines, "file_name string, line_number long, line string, received_at timestamp")
+        )
+        assert [(r["loan_number"], r["region"]) for r in rows.collect()] == [("LN9", "North")]
+        assert bad.isEmpty()
+
+
+def test_only_whole_json_values_decode(spark):
+    # Made-up values: text after the array, two arrays, and an object that repeats a key.
+    values = {'["a","b"]': None, '"[\\"a\\",\\"b\\"]"': None, '["a","b"] xyz': "not_json", '["a","b"]["c","d"]': "not_json"}
+    values |= {'["a","b"],["c"]': "not_json", '{"a":1,"a":2}': "not_row", '"[\\"a\\",\\"b\\"] x"': "not_row", "": "not_json", "1": "not_row"}
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    found = df.select("v", decode_row_array(F.encode("v", "utf-8"), 2).alias("d")).collect()
+    assert {r["v"]: r["d"]["reason"] for r in found} == values
+
+
+def test_money_sums_keep_large_and_fine_amounts(spark):
+    sums = lambda *amounts: spark.createDataFrame([(x,) for x in amounts], "x double").agg(money_sum("x"), money_total("x")).first()
+    assert tuple(sums(2e16, 1.0, 0.25)) == (2e16 + 1.25, int(2e16 + 1))
+    assert sums(1.0, 0.005, 0.004, 0.004)[0] == pytest.approx(1.013)
+    assert tuple(sums(0.1, 0.2, None, float("nan"))) == (0.3, 0)
+    assert tuple(sums(None)) == (None, None)
+
