@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: A task that remembers the ids of more pieces than this forgets them all before its next texts.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 
 @lru_cache(maxsize=2)
@@ -115,6 +115,12 @@ class Encoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str, pattern: str) -> Encoder:
+    """One encoder for all tasks of a worker, which so share the pieces they have seen."""
+    return Encoder(path, pattern)
+
+
 def encode(text: Column, ranks_file: str, pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids (``array<int>``) of a text column; null and empty texts have none.
 
@@ -124,7 +130,7 @@ def encode(text: Column, ranks_file: str, pattern: str = SPLIT_PATTERN) -> Colum
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(ranks_file, pattern)
+        encoder = _encoder(ranks_file, pattern)
         for texts in batches:
             yield pd.Series(encoder.encode(texts.tolist()), index=texts.index, dtype=object)
 
