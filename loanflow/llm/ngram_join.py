@@ -44,7 +44,7 @@ THIN_COST = 20
 #: Pairs left for each index entry at which comparing them all is cheaper than another round.
 PAIRS_PER_ENTRY = 16
 #: Links for each index entry below which another round isn't worth it.
-LEAST_PROGRESS = 0.001
+LEAST_PROGRESS = 0.01
 #: Numbers in the outline of a set.
 OUTLINE = 64
 
@@ -169,22 +169,29 @@ def outline(shingles: np.ndarray) -> bytes:
     return np.minimum(np.bincount((shingles % np.uint64(OUTLINE)).astype(np.int64), minlength=OUTLINE), 255).astype(np.uint8).tobytes()
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets have the similarity.  Sets are only fetched for pairs whose outlines allow it."""
+def _side(table: DataFrame, side: str) -> DataFrame:
+    """The table for one side of a pair: ``id`` is called like the side, other columns end in it."""
+    return table.select(*(F.col(c).alias(side if c == "id" else f"{c}_{side}") for c in table.columns))
+
+
+def _possible(pairs: DataFrame, threshold: int) -> DataFrame:
+    """The distinct pairs ``(a, b)`` whose sizes and outlines, given with them, allow a link."""
 
     @F.pandas_udf("long")
     def apart(left: pd.Series, right: pd.Series) -> pd.Series:
         rows = lambda outlines: np.frombuffer(b"".join(outlines), np.uint8).reshape(-1, OUTLINE).astype(np.int16)
         return pd.Series(np.abs(rows(left) - rows(right)).sum(axis=1, dtype=np.int64))
 
-    short = sets.select("id", "outline", F.size("shingles").alias("n"))
-    of = lambda table, side: table.select(*(F.col(c).alias(side if c == "id" else f"{c}_{side}") for c in table.columns))
     allowed = F.floor((F.col("n_a") + F.col("n_b")) * (100 - threshold) / (100 + threshold))
-    near = pairs.join(of(short, "a"), "a").join(of(short, "b"), "b").where(F.abs(F.col("n_a") - F.col("n_b")) <= allowed)
-    near = near.where(apart("outline_a", "outline_b") <= allowed).select("a", "b")
+    near = pairs.where(F.abs(F.col("n_a") - F.col("n_b")) <= allowed)
+    return near.where(apart("outline_a", "outline_b") <= allowed).select("a", "b").distinct()
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose sets have the similarity."""
     whole = sets.select("id", "shingles")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    compared = near.join(of(whole, "a"), "a").join(of(whole, "b"), "b").withColumn("common", common)
+    compared = pairs.join(_side(whole, "a"), "a").join(_side(whole, "b"), "b").withColumn("common", common)
     both = F.size("shingles_a") + F.size("shingles_b") - F.col("common")
     return compared.where(100 * F.col("common") >= threshold * both).select("a", "b")
 
@@ -200,27 +207,30 @@ def _remaining_links(sets: DataFrame, links: DataFrame, threshold: int) -> DataF
                 yield pd.DataFrame({"entry": np.concatenate(entries).astype(np.int64), "id": np.repeat(batch["id"].to_numpy(), [len(x) for x in entries])})
 
     entries = sets.select("id", "shingles").mapInPandas(indexed, "entry long, id long").distinct().checkpoint()
+    outlines = sets.select("id", F.size("shingles").alias("n"), "outline")
     turn, progress = 0, True
     while True:
         labels = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("label"))
         open_entries = entries.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
         mixed = open_entries.groupBy("entry").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        open_entries = open_entries.join(mixed.select("entry"), "entry").checkpoint()
+        open_entries = open_entries.join(mixed.select("entry"), "entry").join(outlines, "id").checkpoint()
         sizes = open_entries.groupBy("entry", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("entry")
         sizes = sizes.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inner"))
         n, pairs = sizes.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("inner")) / 2)).first()
         if not n:
             return links
         last = pairs <= PAIRS_PER_ENTRY * n or not progress
-        if last:
-            other = open_entries.select("entry", F.col("id").alias("b"), F.col("label").alias("other"))
-        else:
-            centre = F.min_by(F.struct(F.col("id").alias("b"), F.col("label").alias("other")), F.xxhash64("id", F.lit(turn)))
-            other = open_entries.groupBy("entry").agg(centre.alias("c")).select("entry", "c.b", "c.other")
-        pairs = open_entries.join(other, "entry").where(F.col("label") < F.col("other") if last else F.col("label") != F.col("other"))
-        found = _linked(pairs.select(F.col("id").alias("a"), "b").distinct(), sets, threshold).checkpoint()
+        other = _side(open_entries.withColumnRenamed("entry", "met"), "b")
+        if not last:
+            centre = F.min_by(F.struct(*(c for c in other.columns if c != "met_b")), F.xxhash64("b", F.lit(turn)))
+            other = other.groupBy("met_b").agg(centre.alias("centre")).select("met_b", "centre.*")
+        pairs = _side(open_entries, "a").join(other, F.col("entry_a") == F.col("met_b"))
+        pairs = pairs.where(F.col("label_a") < F.col("label_b") if last else F.col("label_a") != F.col("label_b"))
+        # Most pairs end here, before they are shuffled.
+        found = _linked(_possible(pairs, threshold), sets, threshold).checkpoint()
         if last:
             return links.union(found)
+        entries = open_entries.select("entry", "id")  # the others stay closed
         progress = found.count() >= LEAST_PROGRESS * n
         links, turn = links.union(found).checkpoint(), turn + 1
 
@@ -256,6 +266,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
 
     sets = rows.mapInPandas(sets_of, "id long, shingles array<long>, outline binary").checkpoint()
     nearest = met.groupBy("a").agg(F.min("b").alias("b"))
+    outlines = sets.select("id", F.size("shingles").alias("n"), "outline")
+    nearest = _possible(nearest.join(_side(outlines, "a"), "a").join(_side(outlines, "b"), "b"), threshold)
     links = _remaining_links(sets, _linked(nearest, sets, threshold).checkpoint(), threshold)
     links = links.union(copies.where("id != first"))
     found = connected_components(links).select(F.col("node").alias("id"), "component")
