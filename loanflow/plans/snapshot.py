@@ -16,7 +16,7 @@ from loanflow.operators import history as history_ops
 from loanflow.operators import kv, merge
 from loanflow.plans.portfolio import cleaned
 from loanflow.schema import CLEAN_SCHEMA
-from loanflow.session import path_exists, run_dir
+from loanflow.session import list_dir, path_exists, run_dir
 from loanflow.sinks import files
 from loanflow.streaming import messages
 
@@ -28,40 +28,50 @@ def stage_snapshot(spark: SparkSession, root: str, staged: str) -> DataFrame:
     """Stage the cleaned new snapshot as headed CSV, rows of one region in one
     file, unless already staged; returns the staged rows read back."""
     files.sink_csv_by_region(cleaned(spark, root, "loan_latest"), staged)
-    return files.read_csv(spark, staged, CLEAN_SCHEMA)
+    return files.read_csv(spark, files.finished_write(spark, staged), CLEAN_SCHEMA)
+
+
+def inserted_batches(spark: SparkSession, work: str) -> list[str]:
+    """The folders of all finished merges under ``work``."""
+    folders = [f"{work}/inserted/{name}" for name in list_dir(spark, f"{work}/inserted")]
+    return [folder for folder in folders if path_exists(spark, f"{folder}/_SUCCESS")]
 
 
 def merge_snapshot_into_history(
     spark: SparkSession, root: str, work: str, on=merge.PERIOD_KEY
 ) -> tuple[DataFrame, DataFrame]:
-    """Stage the snapshot, merge it insert-only into the history table under
-    ``work`` and return ``(merged table, rows this run inserted)``.
-
-    The history table is created from cleaned history on the first run and
-    only appended to afterwards, so existing rows are never rewritten.  Each
-    run's inserted rows are written to their own folder first and appended in
-    one step; a rerun after a committed merge inserts, and so publishes,
-    nothing.
+    """Merge the cleaned snapshot insert-only into the history under ``work``
+    and return ``(merged rows, rows this run inserted)``.
+
+    The merged history is the cleaned history, written on the first run, and
+    one folder of inserted rows per finished merge; nothing is rewritten or
+    copied.  A merge that was stopped leaves an unfinished folder, which is
+    never read, so it is simply run again.  A rerun after a finished merge
+    inserts nothing.
     """
-    staged = stage_snapshot(spark, root, f"{work}/staged/df_csv")
-    table = f"{work}/history"
-    if not path_exists(spark, table):
-        cleaned(spark, root, "loan_history").write.mode("errorifexists").parquet(table)
-    current = spark.read.schema(CLEAN_SCHEMA).parquet(table)
-    batch = f"{work}/inserted/run={uuid.uuid4().hex}"
-    merge.inserted_rows(current, staged, on).write.mode("errorifexists").parquet(batch)
-    inserted = spark.read.schema(CLEAN_SCHEMA).parquet(batch)
-    inserted.write.mode("append").parquet(table)
-    return spark.read.schema(CLEAN_SCHEMA).parquet(table), inserted
+    base = files.write_once(spark, f"{work}/history", cleaned(spark, root, "loan_history").write.parquet)
+    read = spark.read.schema(CLEAN_SCHEMA).parquet
+    before = [base, *inserted_batches(spark, work)]
+    batch = f"{work}/inserted/{uuid.uuid4().hex}"
+    merge.inserted_rows(read(*before), cleaned(spark, root, "loan_latest"), on).write.parquet(batch)
+    return read(*before, batch), read(batch)
 
 
 def publish_inserted_rows(spark: SparkSession, root: str, work: str, topic_path: str) -> DataFrame:
     """Merge the snapshot into the history under ``work`` and deliver one
     message per inserted row to the file sink at ``topic_path``; returns the
-    messages of this run."""
-    _, inserted = merge_snapshot_into_history(spark, root, work)
-    published = messages.publish_messages(inserted)
+    messages of this run.
+
+    Rows of earlier merges whose delivery was not finished are delivered too, so
+    a run stopped after its merge loses no message.
+    """
+    merge_snapshot_into_history(spark, root, work)
+    marker = lambda batch: f"{work}/delivered/{batch.rsplit('/', 1)[-1]}"
+    waiting = [b for b in inserted_batches(spark, work) if files.finished_write(spark, marker(b)) is None]
+    published = messages.publish_messages(spark.read.schema(CLEAN_SCHEMA).parquet(*waiting))
     messages.deliver(published, "parquet", {"path": topic_path})
+    for batch in waiting:
+        files.write_once(spark, marker(batch), spark.range(0).write.parquet)
     return published
 
 

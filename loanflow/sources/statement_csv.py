@@ -3,10 +3,10 @@
 Each line is one record; a line feed inside a double-quoted field is part of
 that field and already inside the line's text.  Fields are split and unquoted
 with regular expressions, so parsing runs on the JVM, one line at a time, with
-no stitching across rows.  Line 1 of every file is its header, and fields are
-matched to columns by the header's names.  Malformed records (a quote that is
-not closed or not at a field boundary, or a field count other than the
-header's) go to a quarantine with the reason.
+no stitching across rows.  Line 1 of every file is its header and is skipped;
+fields are read by position.  Malformed records (a quote that is not closed or
+not at a field boundary, or another number of fields than columns) go to a
+quarantine with the reason.
 """
 
 from __future__ import annotations
@@ -175,6 +175,4 @@ def load_statement_csv(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
     )
     # The files have no NULL marker: a blank field is read as NULL and is ''.
-    texts = [F.coalesce(F.col(c), F.lit("")) for c in RAW_COLUMNS]
-    values = F.map_from_arrays(F.array(*map(F.lit, RAW_COLUMNS)), F.array(*texts))
-    return rows.select(*[_typed(values, f) for f in RAW_SCHEMA.fields])
+    return rows.select(*[_typed(F.coalesce(F.col(f.name), F.lit("")), f) for f in RAW_SCHEMA.fields])

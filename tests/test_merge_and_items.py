@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 from loanflow.operators import cleaning, kv, merge
 from tests.rows import D, lookup_frame, raw_frame, raw_row
@@ -99,8 +100,34 @@ def test_rerun_after_committed_merge_publishes_nothing(spark, small, scratch):
     from loanflow.plans.snapshot import publish_inserted_rows
 
     first = publish_inserted_rows(spark, small, scratch, f"{scratch}/topic").count()
-    merged = spark.read.parquet(f"{scratch}/history").count()
     second = publish_inserted_rows(spark, small, scratch, f"{scratch}/topic").count()
     assert first > 0 and second == 0
-    assert spark.read.parquet(f"{scratch}/history").count() == merged
     assert spark.read.parquet(f"{scratch}/topic").count() == first
+
+
+def leave_unfinished(spark, rows, path):
+    """A folder as a stopped write leaves it: some rows, but no success marker."""
+    rows.limit(3).write.parquet(path)
+    os.remove(f"{path}/_SUCCESS")
+
+
+def test_stopped_merge_gives_the_result_of_a_clean_run(spark, small, scratch):
+    from loanflow.plans.portfolio import cleaned
+    from loanflow.plans.snapshot import merge_snapshot_into_history
+
+    clean_run, inserted = merge_snapshot_into_history(spark, small, f"{scratch}/clean")
+    history = cleaned(spark, small, "loan_history")
+    leave_unfinished(spark, history, f"{scratch}/stopped/history")
+    leave_unfinished(spark, history, f"{scratch}/stopped/inserted/half")
+    merged, again = merge_snapshot_into_history(spark, small, f"{scratch}/stopped")
+    assert inserted.count() == again.count() > 0
+    assert merged.exceptAll(clean_run).count() == 0 and clean_run.exceptAll(merged).count() == 0
+
+
+def test_messages_of_a_merge_stopped_before_delivery_are_delivered_once(spark, small, scratch):
+    from loanflow.plans.snapshot import merge_snapshot_into_history, publish_inserted_rows
+
+    _, inserted = merge_snapshot_into_history(spark, small, scratch)
+    for _ in range(2):
+        publish_inserted_rows(spark, small, scratch, f"{scratch}/topic")
+    assert spark.read.parquet(f"{scratch}/topic").count() == inserted.count() > 0

@@ -45,6 +45,31 @@ def test_csv_export_round_trip_keeps_blanks_nulls_and_infinity(spark, scratch):
     assert same_rows(files.read_csv(spark, f"{scratch}/one", df.schema), df)
 
 
+def test_csv_keeps_text_that_looks_like_the_null_marker(spark, scratch):
+    # made-up texts for the test
+    df = spark.createDataFrame([(t,) for t in ["\\N", "\\", "\\\\N", "a\\N", "a\rb", "\r\n", None, ""]], "a string")
+    files.export_csv(df, f"{scratch}/out")
+    assert same_rows(files.read_csv(spark, f"{scratch}/out", df.schema), df)
+    files.sink_format_codec(df, scratch, [("csv", "gzip")])
+    assert same_rows(files.read_copy(spark, f"{scratch}/df_csv_gzip", "csv", df.schema), df)
+
+
+def test_unfinished_folders_are_written_again(spark, small, scratch):
+    from loanflow.operators import lookups
+
+    clean, raw = portfolio.cleaned(spark, small, "loan_latest"), tables.statements(spark, small)
+    for name in ("df_csv", "lookup", "tables/df_csv"):
+        os.makedirs(f"{scratch}/{name}/_temporary")
+    assert files.sink_csv_by_region(clean, f"{scratch}/staged/df_csv")
+    assert files.sink_csv_by_region(clean, f"{scratch}/df_csv")
+    assert not files.sink_csv_by_region(clean, f"{scratch}/df_csv")
+    assert same_rows(files.read_csv(spark, files.finished_write(spark, f"{scratch}/df_csv"), CLEAN_SCHEMA), clean)
+    assert same_rows(lookups.ensure_country_lookup(spark, raw, f"{scratch}/lookup"), lookups.country_pairs(raw))
+    for _ in range(2):
+        done = files.convert_datasets(spark, f"{scratch}/staged", f"{scratch}/tables", csv_schema=CLEAN_SCHEMA)
+        assert same_rows(done["df_csv"], clean)
+
+
 def test_format_codec_copies_use_their_codec(spark, small, scratch):
     clean = portfolio.cleaned(spark, small)
     pairs = [("parquet", "gzip"), ("orc", "zlib"), ("csv", "bzip2"), ("json", "gzip")]
