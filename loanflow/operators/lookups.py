@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loanflow.functions.text import blank_or_null
 from loanflow.schema import LOOKUP_SCHEMA, MISALIGNED_COUNTRIES
-from loanflow.sinks.files import write_once
+from loanflow.session import path_exists
 
 
 def country_pairs(raw: DataFrame) -> DataFrame:
@@ -27,10 +27,14 @@ def country_pairs(raw: DataFrame) -> DataFrame:
 
 
 def ensure_country_lookup(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
-    """The country lookup at ``path``; when no finished one exists yet, the distinct
-    pairs of ``raw`` are saved there first, so later runs reuse the same lookup."""
-    saved = write_once(spark, path, lambda target: country_pairs(raw).write.parquet(target))
-    return spark.read.schema(LOOKUP_SCHEMA).parquet(saved)
+    """The country lookup at ``path``; when none exists yet, the distinct pairs
+    of ``raw`` are saved there first, so later runs reuse the same lookup.
+
+    The lookup may be an input that others deliver, as a file or a folder without
+    a success marker, so whatever is at ``path`` is taken as it is."""
+    if not path_exists(spark, path):
+        country_pairs(raw).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(LOOKUP_SCHEMA).parquet(path)
 
 
 def usable_pairs(countries: DataFrame) -> DataFrame:

@@ -55,21 +55,30 @@ def test_csv_keeps_text_that_looks_like_the_null_marker(spark, scratch):
 
 
 def test_unfinished_folders_are_written_again(spark, small, scratch):
-    from loanflow.operators import lookups
-
-    clean, raw = portfolio.cleaned(spark, small, "loan_latest"), tables.statements(spark, small)
-    for name in ("df_csv", "lookup", "tables/df_csv"):
+    clean = portfolio.cleaned(spark, small, "loan_latest")
+    for name in ("df_csv", "tables/df_csv"):
         os.makedirs(f"{scratch}/{name}/_temporary")
     assert files.sink_csv_by_region(clean, f"{scratch}/staged/df_csv")
     assert files.sink_csv_by_region(clean, f"{scratch}/df_csv")
     assert not files.sink_csv_by_region(clean, f"{scratch}/df_csv")
     assert same_rows(files.read_csv(spark, files.finished_write(spark, f"{scratch}/df_csv"), CLEAN_SCHEMA), clean)
-    assert same_rows(lookups.ensure_country_lookup(spark, raw, f"{scratch}/lookup"), lookups.country_pairs(raw))
     for _ in range(2):
         done = files.convert_datasets(spark, f"{scratch}/staged", f"{scratch}/tables", csv_schema=CLEAN_SCHEMA)
         assert same_rows(done["df_csv"], clean)
 
 
+def test_a_delivered_lookup_is_read_and_nothing_is_written_beside_it(spark, scratch):
+    from loanflow.operators import lookups
+
+    pairs = spark.createDataFrame([("NV", "Norvaland")], "country_code string, country string")
+    pairs.coalesce(1).write.parquet(f"{scratch}/made")
+    os.makedirs(f"{scratch}/in")
+    os.link(f"{scratch}/made/{part_files(f'{scratch}/made', '.parquet')[0]}", f"{scratch}/in/lookup.parquet")
+    other = spark.createDataFrame([("XX", "Other")], pairs.schema)
+    assert same_rows(lookups.ensure_country_lookup(spark, other, f"{scratch}/in/lookup.parquet"), pairs)
+    assert os.listdir(f"{scratch}/in") == ["lookup.parquet"]
+
+
 def test_format_codec_copies_use_their_codec(spark, small, scratch):
     clean = portfolio.cleaned(spark, small)
     pairs = [("parquet", "gzip"), ("orc", "zlib"), ("csv", "bzip2"), ("json", "gzip")]
