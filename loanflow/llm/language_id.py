@@ -28,6 +28,9 @@ UNDETERMINED = "und"
 SAMPLE_DOCS, SAMPLE_CHARS = 400, 20_000
 #: Bytes scored at once, which bounds the memory of very long texts.
 SLICE = 1 << 20
+#: A language explains texts of up to so many times the bits a byte of its median text.  Clean texts, also short ones,
+#: stay well below; texts in other languages and random letters lie far above.
+EXPLAINED = 2.0
 
 
 def letters(text: Column) -> Column:
@@ -109,18 +112,19 @@ class LanguageModel:
         return self.languages[best], float(1 / np.exp2(bits[best] - bits).sum()), float(bits[best] / len(text.encode("utf-8", "replace")))
 
 
-def train(labelled: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id", docs: int = SAMPLE_DOCS, chars: int = SAMPLE_CHARS) -> LanguageModel:
-    """Learn the languages of labelled documents.
-
-    Counts are taken from a sample of about ``docs`` documents of each language
-    (all, if there are fewer) of at most ``chars`` characters, drawn by a hash of
-    ``key``.  Rows without a label or letters teach nothing.
-    """
+def draw_sample(labelled: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id", docs: int = SAMPLE_DOCS, chars: int = SAMPLE_CHARS) -> DataFrame:
+    """``(key, language, text)``: the letters of about ``docs`` documents of each language (all, if there are
+    fewer) of at most ``chars`` characters, drawn by a hash of ``key``."""
     rows = labelled.select(F.col(key).alias("key"), F.col(language).alias("language"), F.col(text).alias("text")).where(
         F.col("language").isNotNull() & (F.length("text") <= chars)
     )
     share = rows.groupBy("language").agg((F.lit(docs) / F.count(F.lit(1))).alias("share"))
     drawn = rows.join(F.broadcast(share), "language").where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    return drawn.select("key", "language", letters(F.col("text")).alias("text")).where("text != ''")
+
+
+def learn(sample: DataFrame) -> LanguageModel:
+    """The model of all rows of a sample."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -128,14 +132,34 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", key:
                 grams, n = np.unique(np.concatenate([_grams(b" " * ORDER + x.encode() + b" ") for x in texts]), return_counts=True)
                 yield pd.DataFrame({"language": name, "gram": grams.astype(np.int64), "n": n})
 
-    counted = (
-        drawn.select("language", letters(F.col("text")).alias("text"))
-        .where("text != ''")
-        .mapInPandas(count, "language string, gram long, n long")
-        .groupBy("language", "gram")
-        .agg(F.sum("n").alias("n"))
-    )
-    return LanguageModel.from_counts(counted.toPandas())
+    counted = sample.select("language", "text").mapInPandas(count, "language string, gram long, n long")
+    return LanguageModel.from_counts(counted.groupBy("language", "gram").agg(F.sum("n").alias("n")).toPandas())
+
+
+def train(labelled: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id", docs: int = SAMPLE_DOCS, chars: int = SAMPLE_CHARS) -> LanguageModel:
+    """Learn the languages of labelled documents from a sample of them.  Rows without a label or letters teach nothing."""
+    return learn(draw_sample(labelled, text, language, key, docs, chars))
+
+
+def screen(sample: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """The sample without texts that no language explains, and the limits in bits a byte of each language.
+
+    Each half is scored by a model of the other, since a model codes the texts it
+    learned from too well.  A limit follows the median of a label's texts, which some
+    wrong labels don't move; a language with few texts gets a high one.
+    """
+    half = F.pmod(F.xxhash64("key", F.lit("half")), F.lit(2))
+    first, second = (identify(sample.where(half == h), learn(sample.where(half != h))) for h in (0, 1))
+    scored = first.union(second).checkpoint()
+    limits = {row.language: EXPLAINED * row.middle for row in scored.groupBy("language").agg(F.median("bits_per_byte").alias("middle")).collect()}
+    return scored.where(within(limits, F.col("language"))).select(*sample.columns), limits
+
+
+def within(limits: dict[str, float], language: Column) -> Column:
+    """Whether ``bits_per_byte`` is at most the limit of the language."""
+    if not limits:
+        return F.lit(False)
+    return F.col("bits_per_byte") <= F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))[language]
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

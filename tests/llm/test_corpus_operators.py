@@ -146,3 +146,16 @@ def test_pipeline(spark, small):
     found = corpus_pipeline.run(spark, small)
     assert 0 < found.count() <= documents.count()
     assert found.where("NOT exact").isEmpty() and found.join(documents, "doc_id", "left_anti").isEmpty()
+
+
+def test_pipeline_corrects_labels_and_drops_unknown_languages(spark, medium):
+    documents = spark.read.parquet(f"{medium}/documents.parquet")
+    german = documents.where("lang = 'de' AND n_chars > 500").orderBy("doc_id").first()
+    # Made up: a German text labelled English, one without a label, and texts in languages that no label teaches.
+    finnish = "Valiokunta kokoontui tiistaina keskustelemaan vuosikertomuksesta ja päätti lykätä äänestystä."
+    added = [(-1, german.text, "en"), (-2, german.text, None), (-3, finnish, "en"), (-4, "Комитет собрался во вторник, чтобы обсудить отчет.", None), (-5, "12 !", "en")]
+    rows = spark.createDataFrame([(i, x, lang, "made up", len(x)) for i, x, lang in added], documents.schema)
+    found = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, documents.union(rows), medium).select("doc_id", "lang").collect()}
+    assert {i: lang for i, lang in found.items() if i < 0} == {-1: "de", -2: "de"}
+    clean = documents.where("text RLIKE '[a-z]'").select("doc_id", "lang").collect()
+    assert sum(found.get(r.doc_id) == r.lang for r in clean) >= 0.995 * len(clean)
