@@ -3,7 +3,7 @@
 Rules on one text count its words, symbols, repeated lines and repeated word
 windows.  Boilerplate is found across texts: a line that many different texts of
 one host share (menus, notices, footers) is removed, and a document that loses
-most of its words that way is rejected.
+most of its words that way is rejected.  The verdict is that on the text without them.
 
 Everything is built from Spark's own functions.
 """
@@ -92,33 +92,49 @@ def document_lines(docs: DataFrame, key: str, host: str, text: str = "text") ->
     return rows.select("key", "host", "content", "place", "_line.line", "_line.words").where("words > 0")
 
 
-def boilerplate_words(lines: DataFrame, max_texts: int = MAX_LINE_TEXTS) -> DataFrame:
-    """``(key, host, content, lost)``: the words of a document in lines that more than ``max_texts``
+def boilerplate_places(lines: DataFrame, max_texts: int = MAX_LINE_TEXTS) -> DataFrame:
+    """``(key, host, content, places)``: where a document has lines that more than ``max_texts``
     different texts of its host hold.  Exact copies of a text count once."""
     common = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("texts")).where(F.col("texts") > max_texts)
     common = common.select(F.col("host").alias("_host"), F.col("line").alias("_line"))
     found = lines.join(common, F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line")))
     # Repeated rows of one document give the same lines again, hence the set.
-    lost = F.aggregate(F.collect_set(F.struct("place", "words")), F.lit(0), lambda n, x: n + x.words)
-    return found.groupBy("key", "host", "content").agg(lost.alias("lost"))
+    return found.groupBy("key", "host", "content").agg(F.collect_set("place").alias("places"))
+
+
+def without_lines(text: Column, places: Column) -> Column:
+    """The text without its lines at ``places``, counted from 0."""
+
+    def rest(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+
+    return _with(F.split(text, "\n"), rest)
 
 
 def judge(docs: DataFrame, key: str = "doc_id", host: str = "source", text: str = "text", max_texts: int = MAX_LINE_TEXTS) -> DataFrame:
-    """``(key, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, n_boilerplate_words, kept)``,
+    """``(key, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, n_boilerplate_words, kept_text, kept)``,
     one row per document.
 
-    ``kept`` is false for a text that fails the rules on single texts, and for one
-    with less than ``MIN_LEFT_SHARE`` of its words outside boilerplate lines.  Null
-    texts count as empty and fail; documents without a host form one host.
+    ``kept_text`` is the text without boilerplate lines.  The counts and
+    ``base_failed`` describe the text as given.  ``kept`` is false if ``kept_text``
+    fails the rules on single texts or has less than ``MIN_LEFT_SHARE`` of the words.
+    Null texts count as empty and fail; documents without a host form one host.
     """
-    lost = boilerplate_words(document_lines(docs, key, host, text), max_texts)
-    rules = text_rules(docs.select(F.col(key).alias("_key"), F.col(host).alias("_host"), F.xxhash64(text).alias("_content"), F.col(text).alias("text")))
-    rules = rules.drop("text")
+    places = boilerplate_places(document_lines(docs, key, host, text), max_texts)
+    given = docs.select(F.col(key).alias("_key"), F.col(host).alias("_host"), F.xxhash64(text).alias("_content"), F.col(text).alias("_text"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    given = text_rules(given, "_text").withColumnsRenamed({name: f"_given_{name}" for name in counts})
     same = F.col("_key").eqNullSafe(F.col("key")) & F.col("_host").eqNullSafe(F.col("host")) & (F.col("_content") == F.col("content"))
-    left = F.col("n_words") - F.coalesce("lost", F.lit(0))
-    return rules.join(lost, same, "left").select(
+    # Only texts that lose lines are cut and counted again.
+    cut = F.col("places").isNotNull()
+    rules = text_rules(given.join(places, same, "left").withColumn("_cut_text", F.when(cut, without_lines(F.col("_text"), F.col("places")))), "_cut_text")
+    n_given, n_left = F.col("_given_n_words"), F.when(cut, F.col("n_words")).otherwise(F.col("_given_n_words"))
+    failed = F.when(cut, F.col("base_failed")).otherwise(F.col("_given_base_failed"))
+    return rules.select(
         F.col("_key").alias(key),
-        *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
-        F.coalesce("lost", F.lit(0)).cast("long").alias("n_boilerplate_words"),
-        (~F.col("base_failed") & (left >= MIN_LEFT_SHARE * F.col("n_words"))).alias("kept"),
+        *(F.col(f"_given_{name}").alias(name) for name in counts),
+        (n_given - n_left).alias("n_boilerplate_words"),
+        F.when(cut, F.col("_cut_text")).otherwise(F.col("_text")).alias("kept_text"),
+        (~failed & (n_left >= MIN_LEFT_SHARE * n_given)).alias("kept"),
     )

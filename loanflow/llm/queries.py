@@ -134,8 +134,9 @@ def training_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Quality rules and verdict for every document."""
-    return quality.judge(_documents(spark, root))
+    """Quality rules and verdict for every document, and a digest of its text without boilerplate lines."""
+    found = quality.judge(_documents(spark, root))
+    return found.withColumn("kept_sha256", _hex(F.col("kept_text"))).drop("kept_text")
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -129,3 +129,15 @@ def test_lines_that_many_texts_of_a_host_share_are_boilerplate(spark):
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
     lost = {row.doc_id: row.n_boilerplate_words for row in quality.judge(docs, max_texts=4).collect()}
     assert lost == {0: 12, 1: 12, 2: 12, 3: 12, 4: 12, 9: 0, 10: 0, 20: 0}
+
+
+def test_boilerplate_lines_are_removed_before_the_verdict(spark):
+    own = lambda i: " ".join(f"word{chr(97 + i)}{chr(97 + k)}" for k in range(12))
+    rows = [(i, "a", f"Menu home contact\n{own(i)}\n\nMENU  home contact\r\nend {i}") for i in range(5)]
+    # Long enough only with the shared line.
+    rows += [(9, "a", "menu home contact\none two three four five six seven eight"), (10, "b", f"Menu home contact\n{own(10)}"), (11, "a", None)]
+    found = {r.doc_id: r for r in quality.judge(spark.createDataFrame(rows, "doc_id long, source string, text string"), max_texts=5).collect()}
+    assert [found[i].kept_text for i in range(5)] == [f"{own(i)}\n\nend {i}" for i in range(5)]
+    assert (found[9].kept_text, found[9].base_failed, found[9].kept) == ("one two three four five six seven eight", False, False)
+    assert found[10].kept_text == rows[6][2] and found[11].kept_text is None
+    assert all(found[i].kept for i in (0, 1, 2, 3, 4, 10))
