@@ -1,7 +1,7 @@
 """Quality rules for documents, with the frequency of lines across documents.
 
 Rules on one text count its words, symbols, repeated lines and repeated word
-windows.  Boilerplate is found across texts: a line that many different texts of
+windows.  Boilerplate is found across documents: a line that many documents of
 one host share (menus, notices, footers) is removed, and a document that loses
 most of its words that way is rejected.  The verdict is that on the text without them.
 
@@ -18,8 +18,8 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 #: A text fails with fewer words, or with more percent of its words in repeated windows.
 MIN_WORDS, MAX_REPEATED_PERCENT = 10, 20
-#: A line is boilerplate in a host where more different texts than this hold it.
-MAX_LINE_TEXTS = 100
+#: A line is boilerplate in a host where more documents than this hold it.
+MAX_LINE_DOCS = 100
 #: A document is rejected if less than this share of its words is left.
 MIN_LEFT_SHARE = 0.5
 
@@ -92,10 +92,11 @@ def document_lines(docs: DataFrame, key: str, host: str, text: str = "text") ->
     return rows.select("key", "host", "content", "place", "_line.line", "_line.words").where("words > 0")
 
 
-def boilerplate_places(lines: DataFrame, max_texts: int = MAX_LINE_TEXTS) -> DataFrame:
-    """``(key, host, content, places)``: where a document has lines that more than ``max_texts``
-    different texts of its host hold.  Exact copies of a text count once."""
-    common = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("texts")).where(F.col("texts") > max_texts)
+def boilerplate_places(lines: DataFrame, max_docs: int = MAX_LINE_DOCS) -> DataFrame:
+    """``(key, host, content, places)``: where a document has lines that more than ``max_docs``
+    documents of its host hold.  Repeated rows of a document count once; those without a key are told apart by text."""
+    document = F.struct("key", F.when(F.col("key").isNull(), F.col("content")))
+    common = lines.groupBy("host", "line").agg(F.count_distinct(document).alias("docs")).where(F.col("docs") > max_docs)
     common = common.select(F.col("host").alias("_host"), F.col("line").alias("_line"))
     found = lines.join(common, F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line")))
     # Repeated rows of one document give the same lines again, hence the set.
@@ -112,7 +113,7 @@ def without_lines(text: Column, places: Column) -> Column:
     return _with(F.split(text, "\n"), rest)
 
 
-def judge(docs: DataFrame, key: str = "doc_id", host: str = "source", text: str = "text", max_texts: int = MAX_LINE_TEXTS) -> DataFrame:
+def judge(docs: DataFrame, key: str = "doc_id", host: str = "source", text: str = "text", max_docs: int = MAX_LINE_DOCS) -> DataFrame:
     """``(key, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, n_boilerplate_words, kept_text, kept)``,
     one row per document.
 
@@ -121,7 +122,7 @@ def judge(docs: DataFrame, key: str = "doc_id", host: str = "source", text: str
     fails the rules on single texts or has less than ``MIN_LEFT_SHARE`` of the words.
     Null texts count as empty and fail; documents without a host form one host.
     """
-    places = boilerplate_places(document_lines(docs, key, host, text), max_texts)
+    places = boilerplate_places(document_lines(docs, key, host, text), max_docs)
     given = docs.select(F.col(key).alias("_key"), F.col(host).alias("_host"), F.xxhash64(text).alias("_content"), F.col(text).alias("_text"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     given = text_rules(given, "_text").withColumnsRenamed({name: f"_given_{name}" for name in counts})

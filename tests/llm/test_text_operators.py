@@ -122,12 +122,12 @@ def test_quality_counts_equal_a_plain_version(docs):
         assert row.base_failed == (len(words) < 10 or 100 * len(covered) > 20 * len(words))
 
 
-def test_lines_that_many_texts_of_a_host_share_are_boilerplate(spark):
+def test_lines_that_many_documents_of_a_host_share_are_boilerplate(spark):
     body = lambda i, host: (i, host, "Menu  1 home contact\n" * 3 + f"own{chr(97 + i)} words stand here and {chr(97 + i)} too")
     rows = [body(i, "a") for i in range(5)] + [body(9, "b"), (10, "a", "own text " + " ".join(map(str, range(20))))]
     rows += [body(0, "a"), (20, "c", "same menu line here again\n" + "w " * 3)] * 6
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
-    lost = {row.doc_id: row.n_boilerplate_words for row in quality.judge(docs, max_texts=4).collect()}
+    lost = {row.doc_id: row.n_boilerplate_words for row in quality.judge(docs, max_docs=4).collect()}
     assert lost == {0: 12, 1: 12, 2: 12, 3: 12, 4: 12, 9: 0, 10: 0, 20: 0}
 
 
@@ -136,8 +136,14 @@ def test_boilerplate_lines_are_removed_before_the_verdict(spark):
     rows = [(i, "a", f"Menu home contact\n{own(i)}\n\nMENU  home contact\r\nend {i}") for i in range(5)]
     # Long enough only with the shared line.
     rows += [(9, "a", "menu home contact\none two three four five six seven eight"), (10, "b", f"Menu home contact\n{own(10)}"), (11, "a", None)]
-    found = {r.doc_id: r for r in quality.judge(spark.createDataFrame(rows, "doc_id long, source string, text string"), max_texts=5).collect()}
+    found = {r.doc_id: r for r in quality.judge(spark.createDataFrame(rows, "doc_id long, source string, text string"), max_docs=5).collect()}
     assert [found[i].kept_text for i in range(5)] == [f"{own(i)}\n\nend {i}" for i in range(5)]
     assert (found[9].kept_text, found[9].base_failed, found[9].kept) == ("one two three four five six seven eight", False, False)
     assert found[10].kept_text == rows[6][2] and found[11].kept_text is None
     assert all(found[i].kept for i in (0, 1, 2, 3, 4, 10))
+
+
+def test_copies_of_a_text_count_as_documents(spark):
+    rows = [(i, "a", f"shared line of the host\n{'xy'[i % 2]} own words") for i in range(6)] + [(9, "b", "shared line of the host")] * 6
+    found = quality.judge(spark.createDataFrame(rows, "doc_id long, source string, text string"), max_docs=4).collect()
+    assert {r.doc_id: r.n_boilerplate_words for r in found} == {**dict.fromkeys(range(6), 5), 9: 0}
