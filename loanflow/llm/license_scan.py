@@ -43,7 +43,7 @@ LICENSES = {
     "unlicense": ("unlicense", ["(?:the )?unlicense"], []),
     "ofl": ("font", ["sil open font license", "open font license"], ["1 0", "1 1"]),
     "odbl": ("database", ["open (?:data commons open )?database license"], ["1 0"]),
-    "cc0": ("cc0", ["cc0(?: universal)?", "creative commons zero"], ["1 0"]),
+    "cc0": ("cc0", ["cc0(?: universal)?"], ["1 0"]),
     "cc-by-sa": ("sa", ["cc by sa"], ["2 0", "3 0", "4 0"]),
     "cc-by-nc": ("nc", ["cc by nc(?: sa| nd)?"], ["2 0", "3 0", "4 0"]),
     "cc-by-nd": ("nd", ["cc by nd"], ["2 0", "3 0", "4 0"]),
@@ -62,6 +62,99 @@ STATEMENTS = [
     "{}",
 ]
 
+#: SPDX identifiers by label, as they stand in tags.  Those of GNU licenses may go on with "only" or "or later".
+SPDX_IDS = {
+    "agpl": ["AGPL-1.0", "AGPL-3.0"],
+    "lgpl": ["LGPL-2.0", "LGPL-2.1", "LGPL-3.0"],
+    "gpl": ["GPL-1.0", "GPL-2.0", "GPL-3.0"],
+    "gfdl": ["GFDL-1.1", "GFDL-1.2", "GFDL-1.3"],
+    "apache": ["Apache-1.0", "Apache-1.1", "Apache-2.0"],
+    "mit": ["MIT", "MIT-0", "X11"],
+    "bsd": ["0BSD", "BSD-1-Clause", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "BSD-2-Clause-Patent", "BSD-3-Clause-Clear"],
+    "isc": ["ISC"],
+    "mpl": ["MPL-1.0", "MPL-1.1", "MPL-2.0"],
+    "epl": ["EPL-1.0", "EPL-2.0"],
+    "cddl": ["CDDL-1.0", "CDDL-1.1"],
+    "eupl": ["EUPL-1.0", "EUPL-1.1", "EUPL-1.2"],
+    "artistic": ["Artistic-1.0", "Artistic-2.0"],
+    "bsl": ["BSL-1.0"],
+    "zlib": ["Zlib", "zlib-acknowledgement"],
+    "unlicense": ["Unlicense"],
+    "ofl": ["OFL-1.0", "OFL-1.1"],
+    "odbl": ["ODbL-1.0"],
+    "cc0": ["CC0-1.0"],
+    "cc-by": ["CC-BY-2.0", "CC-BY-2.5", "CC-BY-3.0", "CC-BY-4.0"],
+    "cc-by-sa": ["CC-BY-SA-2.0", "CC-BY-SA-2.5", "CC-BY-SA-3.0", "CC-BY-SA-4.0"],
+    "cc-by-nc": ["CC-BY-NC-3.0", "CC-BY-NC-4.0", "CC-BY-NC-SA-3.0", "CC-BY-NC-SA-4.0", "CC-BY-NC-ND-3.0", "CC-BY-NC-ND-4.0"],
+    "cc-by-nd": ["CC-BY-ND-3.0", "CC-BY-ND-4.0"],
+}
+
+#: Short names, which say a license only where something is put under it: (label, keyword, expression).
+SHORT_NAMES = [
+    ("agpl", "agpl", "(?:gnu )?agpl(?: v(?:ersion)?)?(?: ?3(?: 0)?)?"),
+    ("agpl", "agplv3", "(?:gnu )?agplv3"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl(?: v(?:ersion)?)?(?: ?(?:2 1|2|3)(?: 0)?)?"),
+    ("lgpl", "lgplv2", "(?:gnu )?lgplv2(?: 1)?"),
+    ("lgpl", "lgplv3", "(?:gnu )?lgplv3"),
+    ("gpl", "gpl", "(?:gnu )?gpl(?: v(?:ersion)?)?(?: ?[123](?: 0)?)?"),
+    ("gpl", "gplv2", "(?:gnu )?gplv2"),
+    ("gpl", "gplv3", "(?:gnu )?gplv3"),
+    ("gfdl", "gfdl", "(?:gnu )?gfdl"),
+    ("apache", "apache", "apache(?: v(?:ersion)?)?(?: ?2(?: 0)?)?"),
+    ("apache", "apache2", "apache2(?: 0)?"),
+    ("mit", "mit", "mit(?: x11)?"),
+    ("bsd", "bsd", "(?:[234] clause )?bsd(?: [234](?: clause)?)?"),
+    ("isc", "isc", "isc"),
+    ("mpl", "mpl", "mpl(?: v(?:ersion)?)?(?: ?(?:1 [01]|2(?: 0)?))?"),
+    ("mpl", "mplv2", "mplv2(?: 0)?"),
+    ("epl", "epl", "epl(?: v(?:ersion)?)?(?: ?[12](?: 0)?)?"),
+    ("cddl", "cddl", "cddl(?: 1 [01])?"),
+    ("eupl", "eupl", "eupl(?: v)?(?: 1 [012])?"),
+    ("ofl", "ofl", "(?:sil )?ofl(?: 1 1)?"),
+    ("odbl", "odbl", "odbl"),
+    ("cc-by", "cc", "cc by(?: [234] [05])?"),
+]
+UNDER = "(?:(?:licensed|released|distributed|published|available|covered|provided)(?: \\w+)? (?:under|by)(?: the)?(?: terms of(?: the)?)?|licen[cs]es?(?: is)?) {}(?: licen[cs]e)?"
+
+#: Sentences of license headers and bodies: (label, keyword, expression).
+SENTENCES = [
+    ("agpl", "affero", "under the terms of the gnu affero general public license as published by the free software foundation"),
+    ("agpl", "remotely", "interacting with it remotely through a computer network"),
+    ("lgpl", "lesser", "under the terms of the gnu lesser general public license as published by the free software foundation"),
+    ("lgpl", "library", "under the terms of the gnu library general public license"),
+    ("gpl", "gnu", "under the terms of the gnu general public license as published by the free software foundation"),
+    ("gpl", "copyleft", "the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("gfdl", "invariant", "with no invariant sections no front cover texts and no back cover texts"),
+    ("apache", "compliance", "you may not use this file except in compliance with the license"),
+    ("apache", "contributor", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("mit", "substantial", "shall be included in all copies or substantial portions of the software"),
+    ("bsd", "binary", "redistributions in binary form must reproduce the above copyright notice"),
+    ("bsd", "endorse", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("isc", "disclaims", "the author disclaims all warranties with regard to this software"),
+    ("mpl", "mozilla", "this source code form is subject to the terms of the mozilla public license(?: v 2 0)?"),
+    ("epl", "accompanying", "this program and the accompanying materials are made available under the terms of the eclipse public license(?: v ?[12] 0)?"),
+    ("cddl", "distribution", "the contents of this file are subject to the terms of the common development and distribution license"),
+    ("eupl", "eupl", "licensed under the eupl"),
+    ("artistic", "artistic", "under the terms of the artistic license"),
+    ("artistic", "package", "you may make and give away verbatim copies of the source form of the standard version of this package"),
+    ("bsl", "boost", "distributed under the boost software license version 1 0"),
+    ("bsl", "accompanying", "obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
+    ("zlib", "plainly", "altered source versions must be plainly marked as such"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("ofl", "font", "this font software is licensed under the sil open font license(?: version 1 1)?"),
+    ("ofl", "reserved", "with reserved font name"),
+    ("odbl", "database", "this \\w+(?: \\w+)? is made available under the open database license"),
+    ("cc0", "zero", "creative commons zero(?: v?1 0)?(?: universal)?(?: license)?"),
+    ("cc0", "waived", "has waived all copyright and related or neighboring rights"),
+    ("cc-by-sa", "sharealike", "creative commons attribution sharealike(?: [234] [05])?(?: international| unported)?(?: license)?"),
+    ("cc-by-nc", "noncommercial", "creative commons attribution noncommercial(?: sharealike| noderivatives| noderivs)?(?: [234] [05])?(?: international| unported)?(?: license)?"),
+    ("cc-by-nd", "noderivatives", "creative commons attribution noderivatives(?: [234] [05])?(?: international)?(?: license)?"),
+    ("cc-by", "attribution", "creative commons attribution(?: [234] [05])?(?: international| unported)?(?: license)?"),
+    ("public-domain", "dedicated", "dedicated(?: \\w+){0,6} to the public domain"),
+    ("proprietary", "unauthorized", "unauthorized (?:copying|use|reproduction|distribution) of this (?:file|software|material)(?: \\w+){0,6} is strictly prohibited"),
+]
+
 #: Statements without a license's name: (label, keyword, expression).
 NOTICES = [
     ("copyright", "copyright", "copyright(?: c)?(?: by)? (?:19|20)\\d\\d(?: (?:19|20)\\d\\d)?"),
@@ -69,7 +162,7 @@ NOTICES = [
     ("reserved", "reserved", "(?:all|some|no) rights (?:are )?reserved"),
     ("no-reuse", "reproduced", "(?:may|must) not be (?:reproduced|copied|distributed|published)(?: \\w+){0,6} without(?: \\w+){0,3} (?:permission|consent)"),
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("isc", "hereby", "permission to use copy modify and or distribute this software for any purpose"),
+    ("isc", "permission", "permission to use copy modify and or distribute this software for any purpose"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification"),
     ("warranty", "warranty", "(?:provided )?as is without warranty of any kind"),
 ]
@@ -87,8 +180,18 @@ class Rule:
 
 @lru_cache(maxsize=1)
 def signature_rules() -> tuple[Rule, ...]:
-    """Every statement of every license with and without its versions, then the notices, by priority."""
-    rules = []
+    """Sentences, SPDX tags and short names, every statement of every license with and without its versions, then the
+    notices, by priority."""
+    rules = [(-3, *sentence) for sentence in SENTENCES]
+    for label, ids in SPDX_IDS.items():
+        for name in ids:
+            words = _WORD.findall(name.lower())
+            spelled = " ".join(words) + ("(?: only| or later)?" if "gpl" in words[0] or words[0] == "gfdl" else "")
+            # Later licenses of an expression follow an operator.
+            rules.append((-2, label, "spdx", f"(?:spdx license identifier|or|and) {spelled}"))
+            if len(words) > 2:
+                rules.append((2 * len(STATEMENTS) - 1, label, words[0], spelled))
+    rules += [(-1, label, keyword, UNDER.format(name)) for label, keyword, name in SHORT_NAMES]
     for how, statement in enumerate(STATEMENTS):
         for label, (keyword, names, versions) in LICENSES.items():
             for name in names:

@@ -109,6 +109,54 @@ def test_license_statements():
     assert len(license_scan.signature_rules()) > 200
 
 
+@pytest.mark.parametrize(
+    "label,text",
+    [
+        ("mit", "// SPDX-License-Identifier: MIT"),
+        ("apache", "# SPDX-License-Identifier: (MIT OR Apache-2.0)"),
+        ("gpl", "/* SPDX-License-Identifier: GPL-2.0-or-later */"),
+        ("lgpl", "SPDX-License-Identifier: LGPL-2.1"),
+        ("mpl", "SPDX-License-Identifier: MPL-2.0"),
+        ("bsd", "SPDX-License-Identifier: BSD-3-Clause"),
+        ("isc", "SPDX-License-Identifier: ISC"),
+        ("gpl", "Licensed under the GPL v3."),
+        ("gpl", "This module is released under GPLv2"),
+        ("agpl", "The server is licensed under the AGPLv3."),
+        ("gfdl", "with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts."),
+        ("apache", "you may not use this file except in compliance with the License."),
+        ("mit", "License: MIT"),
+        ("epl", "made available under the terms of the Eclipse Public License v2.0"),
+        ("cddl", "SPDX-License-Identifier: CDDL-1.0"),
+        ("eupl", "Licensed under the EUPL, Version 1.2"),
+        ("artistic", "SPDX-License-Identifier: Artistic-2.0"),
+        ("bsl", "Distributed under the Boost Software License, Version 1.0."),
+        ("zlib", "The origin of this software must not be misrepresented; you must not claim"),
+        ("unlicense", "This is free and unencumbered software released into the public domain."),
+        ("ofl", "This Font Software is licensed under the SIL Open Font License, Version 1.1."),
+        ("odbl", "SPDX-License-Identifier: ODbL-1.0"),
+        ("cc0", "SPDX-License-Identifier: CC0-1.0"),
+        ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+        ("cc-by-sa", "Creative Commons Attribution-ShareAlike 4.0 International"),
+        ("cc-by-nc", "SPDX-License-Identifier: CC-BY-NC-SA-4.0"),
+        ("cc-by-nd", "SPDX-License-Identifier: CC-BY-ND-4.0"),
+        ("public-domain", "The author has dedicated the work to the public domain"),
+        ("proprietary", "Unauthorized copying of this file, via any medium, is strictly prohibited"),
+    ],
+)
+def test_each_license_is_found_in_its_usual_forms(label, text):
+    assert label in {x["label"] for x in license_scan.scan_text(text)[1] if not x["base"]}
+
+
+def test_words_that_are_also_license_names_are_no_statements():
+    text = "Researchers at MIT and Apache helicopters, the ISC conference or BSD users met the boost team."
+    assert license_scan.scan_text(text)[1] == []
+
+
+def test_signatures_need_their_keyword():
+    for rule in license_scan.signature_rules():
+        assert rule.keyword in re.findall(r"\w+", rule.pattern.pattern), rule
+
+
 def test_quality_counts_equal_a_plain_version(docs):
     for row in quality.judge(docs.withColumn("source", F.lit(None).cast("string"))).collect():
         text = TEXTS[row.doc_id] or ""
