@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 ORDER = 4
 UNDETERMINED = "und"
-#: Training sample: expected documents of each language, and the longest text taken.
+#: Training sample: expected documents of each language, and the letters taken from the start of each.
 SAMPLE_DOCS, SAMPLE_CHARS = 400, 20_000
 #: Bytes scored at once, which bounds the memory of very long texts.
 SLICE = 1 << 20
@@ -114,13 +114,13 @@ class LanguageModel:
 
 def draw_sample(labelled: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id", docs: int = SAMPLE_DOCS, chars: int = SAMPLE_CHARS) -> DataFrame:
     """``(key, language, text)``: the letters of about ``docs`` documents of each language (all, if there are
-    fewer) of at most ``chars`` characters, drawn by a hash of ``key``."""
+    fewer), drawn by a hash of ``key``.  Of longer ones the first ``chars`` characters are taken."""
     rows = labelled.select(F.col(key).alias("key"), F.col(language).alias("language"), F.col(text).alias("text")).where(
-        F.col("language").isNotNull() & (F.length("text") <= chars)
+        F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
     share = rows.groupBy("language").agg((F.lit(docs) / F.count(F.lit(1))).alias("share"))
     drawn = rows.join(F.broadcast(share), "language").where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
-    return drawn.select("key", "language", letters(F.col("text")).alias("text")).where("text != ''")
+    return drawn.select("key", "language", F.rtrim(F.substring(letters(F.col("text")), 1, chars)).alias("text"))
 
 
 def learn(sample: DataFrame) -> LanguageModel:
