@@ -18,12 +18,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanflow.llm import byte_bpe, chat, embedding_dedup, language_id, license_scan, mixing, ngram_join, quality, substring_dedup, token_counts
+from loanflow.llm import byte_bpe, chat, embedding_dedup, language_id, license_scan, mixing, ngram_join, packing, quality
+from loanflow.llm import substring_dedup, token_counts, vector_codes, whitening
+from loanflow.session import shared_dir
 
 #: A quarter of the labelled documents is held out of language training, by checksum of the id.
 HELD_OUT_PARTS, HELD_OUT_PART = 4, 2
 #: Weights of languages in a mix; all others weigh 1.
 LANGUAGE_WEIGHTS = {"lang": {"en": 2.0}}
+#: The token after every packed document.
+END_OF_DOCUMENT = 1
 
 
 def tokenizer_file(name: str) -> str:
@@ -154,3 +158,34 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
         _hex(F.array_join(F.col("token_ids").cast("array<string>"), ",")).alias("ids_sha256"),
         _hex(F.col("decoded")).alias("decoded_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the eight components of greatest variance, in standard deviations."""
+    return whitening.whiten(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as a code of 16 bytes, with its squared error and that of all embeddings of its label."""
+    import hashlib
+
+    shared_dir(spark)
+    coded, codebooks = vector_codes.encode(spark.read.parquet(f"{root}/embeddings.parquet"), keep=["label"])
+    coded = coded.checkpoint()
+    labels = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    numbers = ",".join(str(x) for book in codebooks for entry in book for x in entry)
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as pieces of sequences of up to 2,048 tokens, with a checksum of each piece's tokens."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("byte_bpe_50k.tiktoken")
+    pieces = packing.pack(_documents(spark, root), *files, end_id=END_OF_DOCUMENT)
+    length = (F.octet_length("ids") / 4).cast("long").alias("length")
+    return pieces.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
