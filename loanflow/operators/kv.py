@@ -16,6 +16,10 @@ from loanflow.functions.codec import field_text
 from loanflow.schema import CLEAN_SCHEMA, NUMERIC_CLEAN_COLUMNS
 
 ITEM_TYPE = T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType()))
+#: A loan's latest item and whether it came with the first or a later put.
+LATEST_SCHEMA = T.StructType(
+    [CLEAN_SCHEMA["loan_number"], CLEAN_SCHEMA["end_of_period"], T.StructField("source", T.StringType()), T.StructField("item", ITEM_TYPE)]
+)
 CURRENT = "current"
 INCOMING = "incoming"
 
@@ -60,36 +64,18 @@ def kv_upsert(current: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def latest_rows(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Put semantics applied to cleaned rows before they become items: per
-    non-NULL loan, the row of the latest period, an incoming row beating a
-    current one on equal periods, and among rows of one source and period the
-    greatest row (compared column by column), so the choice is deterministic.
+def latest_items(clean: DataFrame, source: str) -> DataFrame:
+    """The item of the latest period of every non-NULL loan, labelled with its source:
+    ``(loan_number, end_of_period, source, item)``.
 
-    Items are then built once per loan instead of once per statement row.
-    Returns the cleaned columns plus ``source``.
+    Rows are compared before they become items, so items are built once per loan.
+    Among rows of one period the greatest, column by column, is taken, so the choice
+    is always the same.
     """
-    cols = [f.name for f in CLEAN_SCHEMA.fields]
-
-    def tagged(df: DataFrame, source: str, rank: int) -> DataFrame:
-        return df.select(*cols).withColumns({"source": F.lit(source), "_rank": F.lit(rank)})
-
-    both = tagged(current, CURRENT, 0).unionByName(tagged(incoming, INCOMING, 1))
-    order = F.struct(F.col("end_of_period"), F.col("_rank"), F.struct(*cols))
-    winner = F.max_by(F.struct(*cols, "source"), order)
-    return (
-        both.where(F.col("loan_number").isNotNull())
-        .groupBy("loan_number")
-        .agg(winner.alias("_w"))
-        .select(*[F.col(f"_w.{c}").alias(c) for c in cols], F.col("_w.source").alias("source"))
-    )
-
-
-def latest_items(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The key-value table after putting the items of ``incoming`` cleaned rows
-    over those of ``current``: ``(loan_number, end_of_period, source, item)``."""
-    rows = latest_rows(current, incoming)
-    return rows.select("loan_number", "end_of_period", "source", _item_column().alias("item"))
+    cols = CLEAN_SCHEMA.fieldNames()
+    latest = F.max_by(F.struct(*cols), F.struct("end_of_period", *cols))
+    rows = clean.where(F.col("loan_number").isNotNull()).groupBy("loan_number").agg(latest.alias("_w")).select("_w.*")
+    return rows.select("loan_number", "end_of_period", F.lit(source).alias("source"), _item_column().alias("item"))
 
 
 def _item_column() -> F.Column:

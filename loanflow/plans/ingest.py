@@ -3,6 +3,8 @@ raw statement table."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.schema import LINES_SCHEMA, RAW_SCHEMA
@@ -14,18 +16,17 @@ RAW_TABLE = "loanstatement"
 
 
 def _suffix(path: str) -> str:
-    return path.rsplit("-", 1)[-1]
+    """What tells the catalog tables of two folders apart."""
+    return hashlib.md5(path.encode()).hexdigest()[:12]
 
 
-def ingest_statement_csv(spark: SparkSession, root: str) -> DataFrame:
+def ingest_statement_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Load the delivered statement lines into the typed table, partitioned by
-    period, with malformed records quarantined and the folder registered as a
-    catalog table."""
-    work = run_dir(spark, "ingest-statement-csv")
+    period, with malformed records quarantined and the loads registered as a
+    catalog table.  A lasting ``target`` takes only files it lacks."""
+    work = target or run_dir(spark, "ingest-statement-csv")
     lines = spark.read.schema(LINES_SCHEMA).parquet(tables.table_path(root, "statement_lines"))
-    return statement_csv.ingest_statement_lines(
-        spark, lines, f"{work}/statements", f"{work}/quarantine", table=f"{RAW_TABLE}_{_suffix(work)}"
-    )
+    return statement_csv.ingest_statement_lines(spark, lines, work, table=f"{RAW_TABLE}_{_suffix(work)}")
 
 
 def _source(spark: SparkSession, root: str, name: str) -> DataFrame:

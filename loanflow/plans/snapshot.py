@@ -1,23 +1,25 @@
-"""Snapshot jobs: stage a new statement snapshot, merge it into history,
-export and publish the result, and compare two versions of one period.
+"""Snapshot jobs: stage a new statement snapshot, merge it into the stored
+history, export and publish the result, and compare two versions of one period.
 
-Jobs that write keep their output under a new folder of the session's shared
-checkpoint folder and return what they wrote, read back.
+Jobs that write keep their tables under ``target``, a lasting folder that later
+runs go on with, and return what the tables hold then.  Without one they use a new
+folder of the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanflow.operators import history as history_ops
 from loanflow.operators import kv, merge
 from loanflow.plans.portfolio import cleaned
 from loanflow.schema import CLEAN_SCHEMA
-from loanflow.session import list_dir, path_exists, run_dir
-from loanflow.sinks import files
+from loanflow.session import run_dir
+from loanflow.sinks import files, history, keyed, parts
+from loanflow.sources import tables
 from loanflow.streaming import messages
 
 # The statement period that history and the new snapshot share.
@@ -31,30 +33,25 @@ def stage_snapshot(spark: SparkSession, root: str, staged: str) -> DataFrame:
     return files.read_csv(spark, files.finished_write(spark, staged), CLEAN_SCHEMA)
 
 
-def inserted_batches(spark: SparkSession, work: str) -> list[str]:
-    """The folders of all finished merges under ``work``."""
-    folders = [f"{work}/inserted/{name}" for name in list_dir(spark, f"{work}/inserted")]
-    return [folder for folder in folders if path_exists(spark, f"{folder}/_SUCCESS")]
-
-
 def merge_snapshot_into_history(
     spark: SparkSession, root: str, work: str, on=merge.PERIOD_KEY
 ) -> tuple[DataFrame, DataFrame]:
     """Merge the cleaned snapshot insert-only into the history under ``work``
     and return ``(merged rows, rows this run inserted)``.
 
-    The merged history is the cleaned history, written on the first run, and
-    one folder of inserted rows per finished merge; nothing is rewritten or
-    copied.  A merge that was stopped leaves an unfinished folder, which is
-    never read, so it is simply run again.  A rerun after a finished merge
-    inserts nothing.
+    The first run starts the history with the cleaned statement table.  A stopped
+    merge is simply run again, and a rerun after a finished one inserts nothing.
     """
-    base = files.write_once(spark, f"{work}/history", cleaned(spark, root, "loan_history").write.parquet)
-    read = spark.read.schema(CLEAN_SCHEMA).parquet
-    before = [base, *inserted_batches(spark, work)]
-    batch = f"{work}/inserted/{uuid.uuid4().hex}"
-    merge.inserted_rows(read(*before), cleaned(spark, root, "loan_latest"), on).write.parquet(batch)
-    return read(*before, batch), read(batch)
+    path = f"{work}/history"
+    history.create(cleaned(spark, root, "loan_history"), path)
+    inserted = history.insert(cleaned(spark, root, "loan_latest"), path, on)
+    return history.read(spark, path), inserted
+
+
+def export_history(spark: SparkSession, work: str) -> str:
+    """Export the history under ``work`` as headed CSV, once for each of its versions; returns the folder."""
+    merged, version = history.read(spark, f"{work}/history"), parts.versions(spark, f"{work}/history")[-1]
+    return files.write_once(spark, f"{work}/export/{version}", lambda target: files.export_csv(merged, target))
 
 
 def publish_inserted_rows(spark: SparkSession, root: str, work: str, topic_path: str) -> DataFrame:
@@ -66,37 +63,49 @@ def publish_inserted_rows(spark: SparkSession, root: str, work: str, topic_path:
     a run stopped after its merge loses no message.
     """
     merge_snapshot_into_history(spark, root, work)
-    marker = lambda batch: f"{work}/delivered/{batch.rsplit('/', 1)[-1]}"
-    waiting = [b for b in inserted_batches(spark, work) if files.finished_write(spark, marker(b)) is None]
-    published = messages.publish_messages(spark.read.schema(CLEAN_SCHEMA).parquet(*waiting))
+    marker = lambda change: f"{work}/delivered/{change}"
+    inserted = history.inserted_changes(spark, f"{work}/history")
+    waiting = [change for change in inserted if files.finished_write(spark, marker(change)) is None]
+    published = messages.publish_messages(history.read_change(spark, f"{work}/history", waiting))
     messages.deliver(published, "parquet", {"path": topic_path})
-    for batch in waiting:
-        files.write_once(spark, marker(batch), spark.range(0).write.parquet)
+    for change in waiting:
+        files.write_once(spark, marker(change), spark.range(0).write.parquet)
     return published
 
 
-def merge_new_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Entry point of the snapshot flow: merged history, also exported as CSV."""
-    work = run_dir(spark, "merge-new-snapshot")
+def merge_new_snapshot(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Entry point of the snapshot flow: stage the cleaned snapshot as CSV, insert its new
+    periods into the history and export that as CSV.  A lasting target keeps one staged
+    copy for each newest period of a snapshot."""
+    work = target or run_dir(spark, "merge-new-snapshot")
+    newest = tables.statements(spark, root, "loan_latest").agg(F.max("end_of_period")).first()[0]
+    stage_snapshot(spark, root, f"{work}/staged/df_csv_{newest}")
     merged, _ = merge_snapshot_into_history(spark, root, work)
-    files.export_csv(merged, f"{work}/export")
+    export_history(spark, work)
     return merged
 
 
-def merge_late_rows(spark: SparkSession, root: str) -> DataFrame:
+def merge_late_rows(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Merge matching on loan and period, so late rows of known periods are kept."""
-    work = run_dir(spark, "merge-late-rows")
+    work = target or run_dir(spark, "merge-late-rows")
     merged, _ = merge_snapshot_into_history(spark, root, work, on=merge.LOAN_PERIOD_KEY)
     return merged
 
 
-def export_statement_csv(spark: SparkSession, root: str) -> DataFrame:
+def apply_restated_rows(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Correct the history by a snapshot: the statements it restates replace the stored ones and new ones are added.
+    Rows that identify no statement go to a quarantine table beside the history."""
+    work = target or run_dir(spark, "apply-restated-rows")
+    history.create(cleaned(spark, root, "loan_history"), f"{work}/history")
+    history.restate(cleaned(spark, root, "loan_latest"), f"{work}/history", f"{work}/quarantine")
+    return history.read(spark, f"{work}/history")
+
+
+def export_statement_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The merged history exported as headed CSV and read back."""
-    work = run_dir(spark, "export-statement-csv")
-    merged, _ = merge_snapshot_into_history(spark, root, work)
-    target = f"{work}/export"
-    files.export_csv(merged, target)
-    return files.read_csv(spark, target, CLEAN_SCHEMA)
+    work = target or run_dir(spark, "export-statement-csv")
+    merge_snapshot_into_history(spark, root, work)
+    return files.read_csv(spark, export_history(spark, work), CLEAN_SCHEMA)
 
 
 def stage_csv_by_region(spark: SparkSession, root: str) -> DataFrame:
@@ -119,9 +128,11 @@ def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def kv_latest_items(spark: SparkSession, root: str) -> DataFrame:
-    """The key-value table after putting the snapshot's items over history's."""
-    work = run_dir(spark, "kv-latest-items")
-    items = kv.latest_items(cleaned(spark, root, "loan_history"), cleaned(spark, root, "loan_latest"))
-    items.write.mode("errorifexists").parquet(f"{work}/table")
-    return spark.read.parquet(f"{work}/table")
+def kv_latest_items(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Put the latest item of every loan in the snapshot into the key-value table, which
+    starts with those of the history."""
+    table = f"{target or run_dir(spark, 'kv-latest-items')}/items"
+    if not parts.versions(spark, table):
+        keyed.put(kv.latest_items(cleaned(spark, root, "loan_history"), kv.CURRENT), table, "loan_number", ["end_of_period"])
+    keyed.put(kv.latest_items(cleaned(spark, root, "loan_latest"), kv.INCOMING), table, "loan_number", ["end_of_period"])
+    return keyed.read(spark, table, kv.LATEST_SCHEMA)

@@ -13,6 +13,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The folder name of a partition whose column is NULL.
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; a private one on a local master only."""
     current = spark.sparkContext.getCheckpointDir()

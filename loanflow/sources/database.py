@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanflow.schema import RAW_SCHEMA, ddl
-from loanflow.session import list_dir
+from loanflow.session import DEFAULT_PARTITION, list_dir
 
 PARTITION_COLUMN = "end_of_period"
-DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 TSV_OPTIONS = {
     "sep": "\t",

@@ -11,13 +11,15 @@ quarantine with the reason.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanflow.functions.dates import parse_decimal, parse_us_date
 from loanflow.schema import RAW_COLUMNS, RAW_SCHEMA, ddl
-from loanflow.session import path_exists
+from loanflow.session import DEFAULT_PARTITION, list_dir, path_exists
 
 # One field: a double-quoted run with doubled inner quotes, or a run without
 # commas and quotes.  Possessive quantifiers keep matching linear on long fields.
@@ -43,6 +45,9 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
+# The files of one load, with their lines.
+LOADED_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("lines", T.LongType())])
+
 
 def _unquote(field):
     inner = field.substr(F.lit(2), F.length(field) - 2)
@@ -90,47 +95,67 @@ def parse_statement_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, quarantine
 
 
-def ingest_statement_lines(
-    spark: SparkSession,
-    lines: DataFrame,
-    target: str,
-    quarantine_path: str,
-    table: str | None = None,
-) -> DataFrame:
-    """Load statement lines into the typed raw table at ``target``, partitioned
-    by ``end_of_period``, and set malformed records aside at
-    ``quarantine_path``.
-
-    Each row keeps the name of its delivered file, and files whose names are
-    already in the table are skipped, so a rerun or a file delivered again adds
-    nothing.  The table is written in one job after the quarantine, so a run
-    stopped half-way is simply run again.  With ``table``, the folder is
-    registered as a catalog table if absent.  Returns the 33 raw columns of the
-    whole table as read back.
+def finished_loads(spark: SparkSession, target: str) -> list[str]:
+    """Names of the loads at ``target`` that were finished, as their folders are named."""
+    return [name for name in list_dir(spark, f"{target}/files") if path_exists(spark, f"{target}/files/{name}/_SUCCESS")]
+
+
+def _read_loads(spark: SparkSession, target: str, kind: str, schema: T.StructType) -> DataFrame:
+    folders = [f"{target}/{kind}/{name}" for name in finished_loads(spark, target)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", f"{target}/{kind}").parquet(*folders).select(*schema.fieldNames())
+
+
+def ingest_statement_lines(spark: SparkSession, lines: DataFrame, target: str, table: str | None = None) -> DataFrame:
+    """Load the statement files in ``lines`` that ``target`` lacks into its typed
+    raw table, partitioned by ``end_of_period``, and set malformed records aside in
+    its quarantine.  Returns the 33 raw columns of the whole table.
+
+    Every load writes rows and quarantine into folders of its own and the names of
+    its files last.  It counts once these are written, so a file is loaded whole or
+    not at all, and what a stopped load left behind is never read.  With ``table``,
+    the finished loads are registered as partitions of a catalog table, which is
+    made if absent.
     """
-    if path_exists(spark, target):
-        done = spark.read.schema(INGESTED_SCHEMA).parquet(target).select("file_name").distinct()
-        lines = lines.join(done, "file_name", "left_anti")
-    rows, bad = parse_statement_lines(lines)
-    bad.write.mode("append").parquet(quarantine_path)
-    rows.write.mode("append").partitionBy("end_of_period").parquet(target)
+    loaded = _read_loads(spark, target, "files", LOADED_SCHEMA).select("file_name")
+    new = lines.join(loaded, "file_name", "left_anti")
+    names = new.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+    if not names.isEmpty():
+        load = f"load={uuid.uuid4().hex}"
+        rows, bad = parse_statement_lines(new)
+        bad.write.parquet(f"{target}/quarantine/{load}")
+        rows.write.partitionBy("end_of_period").parquet(f"{target}/rows/{load}")
+        names.write.parquet(f"{target}/files/{load}")
     if table is not None:
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({ddl(INGESTED_SCHEMA)}) "
-            f"USING parquet PARTITIONED BY (end_of_period) LOCATION '{target}'"
-        )
-        spark.catalog.recoverPartitions(table)
+        register_loads(spark, target, table)
     return read_statement_table(spark, target)
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """Quarantined records; a record set aside twice by a repeated run counts once."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).dropDuplicates(["file_name", "line_number"])
+def register_loads(spark: SparkSession, target: str, table: str) -> None:
+    """Make the finished loads at ``target`` readable as a catalog table."""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({ddl(INGESTED_SCHEMA)}, load string) "
+        f"USING parquet PARTITIONED BY (load, end_of_period) LOCATION '{target}/rows'"
+    )
+    known = {r[0].split("/")[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    for load in finished_loads(spark, target):
+        periods = [name.split("=")[1] for name in list_dir(spark, f"{target}/rows/{load}") if "=" in name]
+        if load in known or not periods:
+            continue
+        values = ["null" if period == DEFAULT_PARTITION else f"DATE '{period}'" for period in periods]
+        added = [f"PARTITION (load = '{load.split('=')[1]}', end_of_period = {value})" for value in values]
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(added)}")
+
+
+def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    """The malformed records of all finished loads."""
+    return _read_loads(spark, target, "quarantine", QUARANTINE_SCHEMA)
 
 
-def read_statement_table(spark: SparkSession, data: str) -> DataFrame:
-    """The typed statement table at ``data`` with the raw column order."""
-    return spark.read.schema(INGESTED_SCHEMA).parquet(data).select(*RAW_COLUMNS)
+def read_statement_table(spark: SparkSession, target: str) -> DataFrame:
+    """The rows of all finished loads with the raw column order."""
+    return _read_loads(spark, target, "rows", INGESTED_SCHEMA).select(*RAW_COLUMNS)
 
 
 def quarantine_report(lines: DataFrame) -> DataFrame:

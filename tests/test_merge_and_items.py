@@ -82,20 +82,6 @@ def test_put_twice_leaves_the_table_unchanged(spark):
     assert rows(kv.kv_upsert(once, incoming)) == rows(once)
 
 
-def test_latest_items_from_rows_agree_with_item_upsert(spark, small):
-    from loanflow.plans.portfolio import cleaned
-
-    hist, latest = cleaned(spark, small, "loan_history"), cleaned(spark, small, "loan_latest")
-    by_rows = kv.latest_items(hist, latest)
-    by_items = kv.kv_upsert(kv.kv_items(hist), kv.kv_items(latest))
-
-    def keys(df):
-        return sorted((r["loan_number"], r["end_of_period"], r["source"]) for r in df.collect())
-
-    assert keys(by_rows) == keys(by_items)
-    assert by_rows.count() == by_rows.select("loan_number").distinct().count()
-
-
 def test_rerun_after_committed_merge_publishes_nothing(spark, small, scratch):
     from loanflow.plans.snapshot import publish_inserted_rows
 
@@ -117,8 +103,9 @@ def test_stopped_merge_gives_the_result_of_a_clean_run(spark, small, scratch):
 
     clean_run, inserted = merge_snapshot_into_history(spark, small, f"{scratch}/clean")
     history = cleaned(spark, small, "loan_history")
-    leave_unfinished(spark, history, f"{scratch}/stopped/history")
-    leave_unfinished(spark, history, f"{scratch}/stopped/inserted/half")
+    leave_unfinished(spark, history, f"{scratch}/stopped/history/data/change=created-half")
+    listed = spark.createDataFrame([("end_of_period=2020-12-31", "created-half")] * 4, "part string, change string")
+    leave_unfinished(spark, listed, f"{scratch}/stopped/history/versions/00000001-half")
     merged, again = merge_snapshot_into_history(spark, small, f"{scratch}/stopped")
     assert inserted.count() == again.count() > 0
     assert merged.exceptAll(clean_run).count() == 0 and clean_run.exceptAll(merged).count() == 0

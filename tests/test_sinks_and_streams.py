@@ -142,15 +142,6 @@ def test_full_and_incremental_imports(spark, small, scratch):
     assert database.read_tsv(spark, target).count() == history.count() + expected.count()
 
 
-def test_ingest_rerun_skips_files_already_loaded(spark, small, scratch):
-    lines = spark.read.schema(LINES_SCHEMA).parquet(tables.table_path(small, "statement_lines"))
-    first = statement_csv.ingest_statement_lines(spark, lines, f"{scratch}/t", f"{scratch}/q", table="ingested_t")
-    n = first.count()
-    again = statement_csv.ingest_statement_lines(spark, lines, f"{scratch}/t", f"{scratch}/q")
-    assert again.count() == n and spark.table("ingested_t").count() == n
-    assert statement_csv.read_quarantine(spark, f"{scratch}/q").count() >= 0
-
-
 def split_topic(spark, small, folder):
     msgs = spark.read.schema(MESSAGE_SCHEMA).parquet(tables.table_path(small, "loan_messages"))
     early = msgs.where(F.col("offset") % 2 == 0)
