@@ -2,9 +2,11 @@
 
     python -m loanflow top_countries /data/loans
     python -m loanflow merge_new_snapshot /data/loans --output /data/out/merged --format parquet
+    python -m loanflow merge_new_snapshot /data/loans --target /data/warehouse/loans
     python -m loanflow --list
 
 Without ``--output`` the result is shown; with it the result is written there.
+With ``--target`` a job merges into the tables that earlier runs left there.
 The Spark session comes from the environment (``spark-submit`` settings or a
 local session).
 """
@@ -19,15 +21,19 @@ from loanflow.plans import ingest, portfolio, publishing, snapshot, streams
 
 JOB_MODULES = [portfolio, snapshot, publishing, ingest, streams]
 
+# What jobs may take besides the session and the data folder.
+JOB_OPTIONS = {"target", "translate"}
+
 
 def jobs() -> dict:
-    """Every job of the plans modules: public functions of ``(spark, root)``."""
+    """Every job of the plans modules: public functions of ``(spark, root)`` and options."""
     found = {}
     for module in JOB_MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            if list(inspect.signature(fn).parameters) == ["spark", "root"]:
+            names = list(inspect.signature(fn).parameters)
+            if names[:2] == ["spark", "root"] and set(names[2:]) <= JOB_OPTIONS:
                 found[name] = fn
     return found
 
@@ -36,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="loanflow", description="Run a loan-statement job over a data folder.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("root", nargs="?", help="folder holding the statement tables")
+    parser.add_argument("--target", help="folder whose tables the job goes on with, for jobs that keep some")
     parser.add_argument("--output", help="write the result here instead of showing it")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     parser.add_argument("--mode", default="errorifexists", help="save mode (default errorifexists)")
@@ -47,10 +54,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.root:
         parser.error(f"give a job ({', '.join(sorted(available))}) and a data folder")
+    options = {"target": args.target} if args.target else {}
+    if not set(options) <= set(inspect.signature(available[args.job]).parameters):
+        parser.error(f"{args.job} keeps no tables")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"loanflow-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.root)
+    result = available[args.job](spark, args.root, **options)
     if args.output:
         result.write.format(args.format).mode(args.mode).save(args.output)
     else:

@@ -113,7 +113,9 @@ def decode_row_array(value: Column, width: int = ROW_WIDTH) -> Column:
         F.schema_of_variant(parsed) == "STRING", F.when(is_json_value(again), F.try_parse_json(again))
     ).otherwise(parsed)
     # An object that repeats a key is JSON, though it can't be parsed to a variant.
-    is_json = is_json_value(text) & (parsed.isNotNull() | text.contains("{"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    repeats_key = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", strict)["v"].isNotNull()
+    is_json = is_json_value(text) & (parsed.isNotNull() | (text.contains("{") & repeats_key))
     strings = F.try_variant_get(inner, "$", "array<string>")
     # A JSON null element is not a string, though the array's schema says STRING.
     is_row = (

@@ -30,7 +30,11 @@ def money_parts(col: Column | str) -> tuple[Column, Column]:
 
 def money_sum(col: Column | str) -> Column:
     """Sum of a money column, as a double; NULL without any amount."""
-    exact, other = money_parts(col)
+    return join_parts(*money_parts(col))
+
+
+def join_parts(exact: Column, other: Column) -> Column:
+    """The sum whose parts :func:`money_parts` gives."""
     return F.when(other.isNull(), exact.cast("double")).otherwise(F.coalesce(exact.cast("double"), F.lit(0.0)) + other)
 
 

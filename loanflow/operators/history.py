@@ -75,3 +75,26 @@ def snapshot_diff(history: DataFrame, latest: DataFrame, period) -> DataFrame:
         .otherwise(F.lit("changed"))
         .alias("change"),
     )
+
+
+def match_statements(stated: DataFrame, sent: DataFrame) -> DataFrame:
+    """``(loan_number, end_of_period, stated, sent)``: every distinct statement of
+    two tables and which of them it occurs in.  Rows without a loan number or
+    period are no statements.  Repeats collapse before the one shuffle."""
+
+    def marked(df: DataFrame, name: str) -> DataFrame:
+        return df.select("loan_number", "end_of_period", F.lit(name == "stated").alias("stated"), F.lit(name == "sent").alias("sent"))
+
+    both = marked(stated, "stated").unionByName(marked(sent, "sent"))
+    identified = (F.col("loan_number") != "") & F.col("end_of_period").isNotNull()
+    return both.where(identified).groupBy("loan_number", "end_of_period").agg(F.bool_or("stated").alias("stated"), F.bool_or("sent").alias("sent"))
+
+
+def publication_counts(matched: DataFrame) -> DataFrame:
+    """Statements per period by whether they were stated and sent (see :func:`match_statements`)."""
+    return matched.groupBy("end_of_period").agg(
+        F.count_if("stated").alias("stated"),
+        F.count_if(F.col("stated") & F.col("sent")).alias("published"),
+        F.count_if(F.col("stated") & ~F.col("sent")).alias("missing"),
+        F.count_if(~F.col("stated")).alias("unexpected"),
+    )

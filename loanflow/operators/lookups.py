@@ -12,12 +12,11 @@ result columns a query does not use are removed by the optimizer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.functions.text import blank_or_null
-from loanflow.schema import LOOKUP_SCHEMA, MISALIGNED_COUNTRIES
-from loanflow.session import path_exists
+from loanflow.schema import MISALIGNED_COUNTRIES
 
 
 def country_pairs(raw: DataFrame) -> DataFrame:
@@ -26,17 +25,6 @@ def country_pairs(raw: DataFrame) -> DataFrame:
     return raw.select("country_code", "country").distinct()
 
 
-def ensure_country_lookup(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
-    """The country lookup at ``path``; when none exists yet, the distinct pairs
-    of ``raw`` are saved there first, so later runs reuse the same lookup.
-
-    The lookup may be an input that others deliver, as a file or a folder without
-    a success marker, so whatever is at ``path`` is taken as it is."""
-    if not path_exists(spark, path):
-        country_pairs(raw).write.mode("errorifexists").parquet(path)
-    return spark.read.schema(LOOKUP_SCHEMA).parquet(path)
-
-
 def usable_pairs(countries: DataFrame) -> DataFrame:
     """Pairs fit to resolve codes and names: neither side NULL or ``''`` and the
     name not one of the values of slid rows."""

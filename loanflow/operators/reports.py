@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanflow.functions.dates import INFINITY, days_between
-from loanflow.functions.money import money_parts, money_sum, money_total, round_half_up
+from loanflow.functions.money import join_parts, money_parts, money_sum, money_total, round_half_up
 from loanflow.schema import CANCELLED_STATUSES, FULLY_REPAID, MISSING_DATE
 
 
@@ -150,14 +150,40 @@ def region_share(df: DataFrame, region: str | None = None, year: int | None = No
 def region_period_share(df: DataFrame) -> DataFrame:
     """Each region's share of principal within each statement period, so a
     loan counts once per period rather than once per snapshot it appears in."""
-    by_region = df.groupBy("end_of_period", "region").agg(money_sum("orig_prin_amount").alias("principal_amount"))
-    period_total = F.sum(F.col("principal_amount").cast("decimal(38,2)")).over(
-        Window.partitionBy("end_of_period")
-    ).cast("double")
-    return by_region.withColumn(
-        "percentage_of_loan",
-        round_half_up(F.try_divide(F.col("principal_amount") * 100, F.nullif(period_total, F.lit(0.0))), 2),
+    exact, other = money_parts("orig_prin_amount")
+    by_region = df.groupBy("end_of_period", "region").agg(exact.alias("exact"), other.alias("other"))
+    period = Window.partitionBy("end_of_period")
+    principal = join_parts(F.col("exact"), F.col("other"))
+    total = join_parts(F.sum("exact").over(period), F.sum("other").over(period))
+    share = F.try_divide(principal * 100, F.nullif(total, F.lit(0.0)))
+    return by_region.select(
+        "end_of_period", "region", principal.alias("principal_amount"), round_half_up(share, 2).alias("percentage_of_loan")
+    )
+
+
+def repayment_forecast(df: DataFrame) -> DataFrame:
+    """Expected repayments per country and calendar year of what is due at the
+    latest statement period.
+
+    An amount is repaid in equal daily parts on the days after that period from
+    the first to the last repayment date.  Without such a day, or if a date is
+    missing, it counts under year NULL, so a country's years add up to its debt.
+    Amounts with the same country and days are added first; what falls into a year
+    follows from the days that both share, so there is a row per year, never per day.
+    """
+    latest = df.select(F.max("end_of_period")).scalar()
+    first, last = F.greatest("first_repayment_date", F.date_add(latest, 1)), F.col("last_repayment_date")
+    repaid = F.col("first_repayment_date").isNotNull() & (last >= first)
+    due = (
+        df.where((F.col("end_of_period") == latest) & (F.col("due_to_ibrd") != 0))
+        .groupBy("country", F.when(repaid, first).alias("first"), F.when(repaid, last).alias("last"))
+        .agg(money_sum("due_to_ibrd").alias("due"))
     )
+    by_year = due.withColumn("year", F.explode_outer(F.sequence(F.year("first"), F.year("last"))))
+    begin, end = F.make_date("year", F.lit(1), F.lit(1)), F.make_date("year", F.lit(12), F.lit(31))
+    days = days_between(F.least("last", end), F.greatest("first", begin)) + 1
+    amount = F.when(F.col("year").isNull(), F.col("due")).otherwise(F.col("due") * days / (days_between(F.col("last"), F.col("first")) + 1))
+    return by_year.groupBy("country", "year").agg(F.sum(amount).alias("expected_repayment"))
 
 
 def principal_by_region_year(df: DataFrame) -> DataFrame:

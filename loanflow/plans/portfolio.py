@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loanflow.operators import cleaning, graph, history, lookups, quality, reports
 from loanflow.schema import CLEAN_SCHEMA
-from loanflow.session import run_dir
+from loanflow.session import path_exists, run_dir
 from loanflow.sinks import files
 from loanflow.sources import tables
 
@@ -29,11 +29,13 @@ TOP_LOAN_TYPES = 10
 
 def cleaned(spark: SparkSession, root: str, name: str = "loan_history") -> DataFrame:
     """Cleaned statements of one raw table.  The country lookup beside it is
-    used; when there is none, the table's own distinct pairs are saved as the
-    lookup first."""
-    raw = tables.statements(spark, root, name)
-    countries = lookups.ensure_country_lookup(spark, raw, tables.table_path(root, "country_lookup"))
-    return cleaning.preprocess(raw, countries, tables.borrower_translations(spark, root))
+    used, whatever it holds; when there is none, the distinct pairs of the history
+    take its place.  The data folder is never written to."""
+    if path_exists(spark, tables.table_path(root, "country_lookup")):
+        countries = tables.country_lookup(spark, root)
+    else:
+        countries = lookups.country_pairs(tables.statements(spark, root))
+    return cleaning.preprocess(tables.statements(spark, root, name), countries, tables.borrower_translations(spark, root))
 
 
 def clean_statements(spark: SparkSession, root: str) -> DataFrame:
@@ -148,8 +150,15 @@ def status_transitions(spark: SparkSession, root: str) -> DataFrame:
     return history.status_transitions(cleaned(spark, root))
 
 
-def country_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return lookups.country_pairs(tables.statements(spark, root))
+def country_pairs(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The country pairs of the history, saved as a country lookup under ``target`` unless it has one."""
+    pairs = lookups.country_pairs(tables.statements(spark, root))
+    files.write_once(spark, f"{target or run_dir(spark, 'country-pairs')}/country_lookup", pairs.write.parquet)
+    return pairs
+
+
+def repayment_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return reports.repayment_forecast(cleaned(spark, root))
 
 
 def distinct_borrowers(spark: SparkSession, root: str) -> DataFrame:

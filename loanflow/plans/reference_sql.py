@@ -4,7 +4,8 @@ Each ``<name>.sql`` file in the ``sql`` folder states in plain SQL what the job
 of that name returns, over views named after the tables of a data folder.
 Queries over cleaned statements name ``clean_statements`` (cleaned
 ``loan_history``) or ``clean_latest`` (cleaned ``loan_latest``); both are
-supplied as common table expressions from ``clean_statements.sql``.
+supplied as common table expressions from ``clean_statements.sql``, and so is
+``consumed_messages`` from ``consume_statement_messages.sql``.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ def sql_text(name: str) -> str:
         ctes.append(f"clean_statements AS ({clean})")
     if re.search(r"\bclean_latest\b", body):
         ctes.append(f"clean_latest AS ({clean.replace('FROM loan_history h', 'FROM loan_latest h')})")
+    if re.search(r"\bconsumed_messages\b", body):
+        ctes.append(f"consumed_messages AS ({_read('consume_statement_messages')})")
     if not ctes:
         return body
     head = ", ".join(ctes)

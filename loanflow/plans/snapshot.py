@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanflow.operators import history as history_ops
-from loanflow.operators import kv, merge
+from loanflow.operators import cleaning, kv, merge
 from loanflow.plans.portfolio import cleaned
 from loanflow.schema import CLEAN_SCHEMA
 from loanflow.session import run_dir
 from loanflow.sinks import files, history, keyed, parts
-from loanflow.sources import tables
+from loanflow.sources import statement_csv, tables
 from loanflow.streaming import messages
 
 # The statement period that history and the new snapshot share.
@@ -101,6 +101,26 @@ def apply_restated_rows(spark: SparkSession, root: str, target: str | None = Non
     return history.read(spark, f"{work}/history")
 
 
+def merge_deliveries(spark: SparkSession, lines: DataFrame, countries: str, translations: str, target: str) -> DataFrame:
+    """Merge newly delivered statement files into the history under ``target`` and export it.
+
+    ``lines`` are the files' lines and ``countries`` and ``translations`` the paths of
+    both lookups as CSV files.  Files loaded before are skipped, malformed records go to
+    the quarantine of ``{target}/statements``, and the cleaned rows of periods that the
+    history lacks are inserted.  A run stopped at any point is completed by the next.
+    """
+    path = f"{target}/history"
+    raw = statement_csv.ingest_statement_lines(spark, lines, f"{target}/statements")
+    # Only folders of new periods are read; a missing period is named when it is cleaned.
+    known = [_dt.date.fromisoformat(period) for period in history.periods(spark, path)]
+    new = raw.where(F.col("end_of_period").isNull() | ~F.col("end_of_period").isin(known))
+    lookup = tables.scan_lookup_csv(spark, countries, "country_code", "country")
+    dictionary = tables.scan_lookup_csv(spark, translations, "borrower", "translated")
+    history.insert(cleaning.preprocess(new, lookup, dictionary), path)
+    export_history(spark, target)
+    return history.read(spark, path)
+
+
 def export_statement_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The merged history exported as headed CSV and read back."""
     work = target or run_dir(spark, "export-statement-csv")

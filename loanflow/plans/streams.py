@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.session import run_dir
+from loanflow.sinks import keyed
 from loanflow.sources import tables
 from loanflow.streaming import messages, runner
 
@@ -65,8 +66,12 @@ def stream_region_totals(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out")
 
 
-def stream_latest_per_loan(spark: SparkSession, root: str) -> DataFrame:
-    work = run_dir(spark, "latest-per-loan")
-    rows = messages.decoded_rows(_records(spark, root))
-    runner.run(runner.replace_each_batch(messages.latest_per_loan(rows), f"{work}/out", f"{work}/ck"))
-    return spark.read.parquet(f"{work}/out")
+def stream_latest_per_loan(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The latest row of every loan, kept in a stored table as messages come in.  A lasting ``target`` goes on
+    from where the last run ended."""
+    work = target or run_dir(spark, "latest-per-loan")
+    fmt, options = topic_source(root)
+    rows = messages.decoded_rows(messages.decoded_records(messages.subscribe(spark, fmt, options)))
+    latest, table = messages.latest_per_loan(rows), f"{work}/latest"
+    runner.run(runner.put_each_batch(latest, table, "loan_number", messages.LATEST_ORDER, f"{work}/ck"))
+    return keyed.read(spark, table, messages.LATEST_SCHEMA).drop("timestamp")

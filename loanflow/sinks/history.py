@@ -31,6 +31,11 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     return parts.read(spark, path, CLEAN_SCHEMA)
 
 
+def periods(spark: SparkSession, path: str) -> list[str]:
+    """The statement periods of the history, as dates written ``YYYY-MM-DD``, without reading it."""
+    return sorted({part.split("=")[1] for part, _ in parts.contents(spark, path)})
+
+
 def _in_periods(folders: set[tuple[str, str]], rows: DataFrame) -> set[tuple[str, str]]:
     """The folders that hold periods of ``rows``."""
     periods = {f"{PERIOD}={r[PERIOD]}" for r in rows.select(PERIOD).distinct().collect()}
@@ -45,12 +50,12 @@ def insert(updates: DataFrame, path: str, on: Sequence[str] = merge.PERIOD_KEY)
     columns only these are read, and only of the periods that ``updates`` has.
     """
     spark = updates.sparkSession
-    found = parts.contents(spark, path)
     if tuple(on) == merge.PERIOD_KEY:
-        known = F.col(PERIOD).cast("string").isin(sorted({part.split("=")[1] for part, _ in found}))
+        known = F.col(PERIOD).cast("string").isin(periods(spark, path))
         new = updates.where(~F.coalesce(known, F.lit(False)))
     else:
-        new = merge.inserted_rows(parts.read(spark, path, CLEAN_SCHEMA, _in_periods(found, updates)), updates, on)
+        found = _in_periods(parts.contents(spark, path), updates)
+        new = merge.inserted_rows(parts.read(spark, path, CLEAN_SCHEMA, found), updates, on)
     return parts.read(spark, path, CLEAN_SCHEMA, parts.change(new, path, PERIOD, INSERTED))
 
 

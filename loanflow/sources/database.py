@@ -7,8 +7,8 @@ the database query.  The text files are partitioned by the check column
 (``end_of_period``), so the high-water mark of an incremental import comes from
 the folder listing instead of a scan, and readers that filter on a period read
 only its folder.  They are registered as an external catalog table that reads
-them back exactly: NULL is ``\\N``, and fields holding tabs, quotes or line
-feeds are quoted.
+them back exactly: NULL is ``\\N``, text that starts with a backslash gets another
+one, and fields holding tabs, quotes or line feeds are quoted.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from loanflow.schema import RAW_SCHEMA, ddl
 from loanflow.session import DEFAULT_PARTITION, list_dir
+from loanflow.sinks.files import escape_text, unescape_text
 
 PARTITION_COLUMN = "end_of_period"
 
@@ -81,19 +82,24 @@ def read_source(
 
 
 def write_tsv(df: DataFrame, target: str, mode: str, partition_by: str = PARTITION_COLUMN) -> None:
-    df.write.options(**TSV_OPTIONS).mode(mode).partitionBy(partition_by).csv(target)
+    escape_text(df, keep=[partition_by]).write.options(**TSV_OPTIONS).mode(mode).partitionBy(partition_by).csv(target)
 
 
 def register_tsv_table(
     spark: SparkSession, name: str, location: str, schema: T.StructType = RAW_SCHEMA, partition_by: str = PARTITION_COLUMN
 ) -> None:
-    """Register tab-delimited files as an external partitioned table, if absent."""
+    """Register tab-delimited files as an external partitioned table and, under ``name``, a view of it with the
+    texts as they were, both if absent."""
+    files = f"{name}_files"
     opts = ", ".join(f"'{k}' '{_escape(v)}'" for k, v in TSV_READ_OPTIONS.items())
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING csv OPTIONS ({opts}) "
+        f"CREATE TABLE IF NOT EXISTS {files} ({ddl(schema)}) USING csv OPTIONS ({opts}) "
         f"PARTITIONED BY ({partition_by}) LOCATION '{location}'"
     )
-    spark.catalog.recoverPartitions(name)
+    spark.catalog.recoverPartitions(files)
+    text = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType) and f.name != partition_by]
+    plain = lambda c: f"CASE WHEN startswith({c}, r'\\') THEN substr({c}, 2) ELSE {c} END AS {c}" if c in text else c
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {', '.join(map(plain, schema.fieldNames()))} FROM {files}")
 
 
 def _escape(value: str) -> str:
@@ -103,7 +109,7 @@ def _escape(value: str) -> str:
 def read_tsv(spark: SparkSession, location: str, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
     """Tab-delimited files read back with ``schema``, in its column order."""
     df = spark.read.schema(schema).options(**TSV_READ_OPTIONS).option("basePath", location).csv(location)
-    return df.select(*schema.fieldNames())
+    return unescape_text(df.select(*schema.fieldNames()), keep=[PARTITION_COLUMN])
 
 
 def import_full(source: DataFrame, target: str, table: str | None = None) -> DataFrame:
@@ -113,7 +119,7 @@ def import_full(source: DataFrame, target: str, table: str | None = None) -> Dat
     write_tsv(source, target, "overwrite")
     if table is not None:
         register_tsv_table(spark, table, target, source.schema)
-        spark.catalog.refreshTable(table)
+        spark.catalog.refreshTable(f"{table}_files")
         return spark.table(table).select(*source.schema.fieldNames())
     return read_tsv(spark, target, source.schema)
 

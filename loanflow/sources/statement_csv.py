@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanflow.functions.dates import parse_decimal, parse_us_date
+from loanflow.functions.codec import number_text
+from loanflow.functions.dates import US_DATE_FORMAT, parse_decimal, parse_us_date
 from loanflow.schema import RAW_COLUMNS, RAW_SCHEMA, ddl
 from loanflow.session import DEFAULT_PARTITION, list_dir, path_exists
 
@@ -107,6 +108,13 @@ def _read_loads(spark: SparkSession, target: str, kind: str, schema: T.StructTyp
     return spark.read.schema(schema).option("basePath", f"{target}/{kind}").parquet(*folders).select(*schema.fieldNames())
 
 
+def _write_load(target: str, names: DataFrame, rows: DataFrame, bad: DataFrame) -> None:
+    load = f"load={uuid.uuid4().hex}"
+    bad.write.parquet(f"{target}/quarantine/{load}")
+    rows.write.partitionBy("end_of_period").parquet(f"{target}/rows/{load}")
+    names.write.parquet(f"{target}/files/{load}")
+
+
 def ingest_statement_lines(spark: SparkSession, lines: DataFrame, target: str, table: str | None = None) -> DataFrame:
     """Load the statement files in ``lines`` that ``target`` lacks into its typed
     raw table, partitioned by ``end_of_period``, and set malformed records aside in
@@ -122,11 +130,7 @@ def ingest_statement_lines(spark: SparkSession, lines: DataFrame, target: str, t
     new = lines.join(loaded, "file_name", "left_anti")
     names = new.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
     if not names.isEmpty():
-        load = f"load={uuid.uuid4().hex}"
-        rows, bad = parse_statement_lines(new)
-        bad.write.parquet(f"{target}/quarantine/{load}")
-        rows.write.partitionBy("end_of_period").parquet(f"{target}/rows/{load}")
-        names.write.parquet(f"{target}/files/{load}")
+        _write_load(target, names, *parse_statement_lines(new))
     if table is not None:
         register_loads(spark, target, table)
     return read_statement_table(spark, target)
@@ -172,8 +176,36 @@ def quarantine_report(lines: DataFrame) -> DataFrame:
     return counted.join(records, "file_name").select("file_name", "reason", "quarantined", "records")
 
 
-def load_statement_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Bulk load of delivered statement CSV files from a folder or glob.
+def bulk_load(spark: SparkSession, folder: str, target: str, table: str) -> None:
+    """Load the statement CSV files in ``folder`` that ``target`` lacks into a typed catalog table, which is made
+    if absent.  As with :func:`ingest_statement_lines`, a load counts as a whole once it is finished."""
+    loaded = {r["file_name"] for r in _read_loads(spark, target, "files", LOADED_SCHEMA).collect()}
+    names = [name for name in list_dir(spark, folder) if not name.startswith(("_", ".")) and name not in loaded]
+    if names:
+        rows = load_statement_csv(spark, [f"{folder}/{name}" for name in names])
+        listed = spark.createDataFrame([(name, None) for name in names], LOADED_SCHEMA)
+        _write_load(target, listed, rows, spark.createDataFrame([], QUARANTINE_SCHEMA))
+    register_loads(spark, target, table)
+
+
+def write_statement_csv(rows: DataFrame, path: str) -> None:
+    """Write raw statements as statement CSV files, in the layout that :func:`load_statement_csv` reads.  The layout
+    has no text for a missing value, so NULL text can't be told from ''; numbers that aren't finite count as missing."""
+
+    def text(field: T.StructField):
+        col = F.col(field.name)
+        if isinstance(field.dataType, T.DateType):
+            col = F.date_format(col, US_DATE_FORMAT)
+        elif isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+            col = F.when(F.abs(col) < float("inf"), number_text(col))
+        return F.coalesce(col, F.lit("")).alias(field.name)
+
+    options = {"emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    rows.select(*map(text, RAW_SCHEMA.fields)).write.csv(path, header=True, quote='"', escape='"', **options)
+
+
+def load_statement_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Bulk load of delivered statement CSV files from a folder, a glob or several paths.
 
     Fields are comma-separated, double-quoted when they hold a comma, quote or
     line feed (quotes doubled), and read by position into the 33 raw columns

@@ -45,9 +45,9 @@ def scan_csv_like_table(
 
 
 def scan_lookup_csv(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
-    """A two-column lookup file with a header; fields may be quoted."""
+    """A two-column lookup file with a header; fields may be quoted, with quotes in them doubled."""
     schema = T.StructType([T.StructField(key, T.StringType()), T.StructField(value, T.StringType())])
-    return spark.read.schema(schema).option("header", True).option("multiLine", False).csv(path)
+    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
 
 
 def table_path(root: str, name: str) -> str:

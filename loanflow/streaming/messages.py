@@ -29,6 +29,11 @@ RECORD_KEY = ["topic", "partition", "offset"]
 DECODED_SCHEMA = T.StructType(
     [MESSAGE_SCHEMA["partition"], MESSAGE_SCHEMA["offset"], MESSAGE_SCHEMA["timestamp"], *CLEAN_SCHEMA.fields]
 )
+# The latest row of a loan, and what decides which one that is.
+LATEST_SCHEMA = T.StructType(
+    [*CLEAN_SCHEMA.fields, MESSAGE_SCHEMA["partition"], MESSAGE_SCHEMA["offset"], MESSAGE_SCHEMA["timestamp"]]
+)
+LATEST_ORDER = ["end_of_period", "timestamp", "partition", "offset"]
 QUARANTINE_SCHEMA = T.StructType(
     [
         MESSAGE_SCHEMA["partition"],
@@ -99,11 +104,14 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(RECORD_KEY)
 
 
+def decoded_records(messages: DataFrame, topic: str = STATEMENT_TOPIC) -> DataFrame:
+    """Records of the statement topic, as often as delivered, with their decoded payload."""
+    return messages.where(F.col("topic") == F.lit(topic)).withColumn("_decoded", decode_row_array(F.col("value")))
+
+
 def statement_records(messages: DataFrame, topic: str = STATEMENT_TOPIC) -> DataFrame:
     """Distinct records of the statement topic with their decoded payload."""
-    return distinct_records(messages.where(F.col("topic") == F.lit(topic))).withColumn(
-        "_decoded", decode_row_array(F.col("value"))
-    )
+    return decoded_records(distinct_records(messages.where(F.col("topic") == F.lit(topic))), topic)
 
 
 def decoded_rows(records: DataFrame) -> DataFrame:
@@ -174,12 +182,13 @@ def region_totals(rows: DataFrame) -> DataFrame:
 def latest_per_loan(rows: DataFrame) -> DataFrame:
     """The decoded row with the latest period per loan; ties go to the latest
     timestamp, then the greatest partition, then the greatest offset.  One
-    ``max_by`` per loan, so the result does not depend on batch boundaries."""
-    order = F.struct("end_of_period", "timestamp", "partition", "offset")
-    payload = F.struct(*CLEAN_COLUMNS, "partition", "offset")
+    ``max_by`` per loan, so the result depends neither on batch boundaries nor on
+    records delivered twice."""
+    order = F.struct(*LATEST_ORDER)
+    payload = F.struct(*LATEST_SCHEMA.fieldNames())
     return (
         rows.where(F.col("loan_number").isNotNull())
         .groupBy("loan_number")
         .agg(F.max_by(payload, order).alias("_latest"))
-        .select(*[F.col(f"_latest.{c}").alias(c) for c in CLEAN_COLUMNS], "_latest.partition", "_latest.offset")
+        .select("_latest.*")
     )

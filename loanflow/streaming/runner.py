@@ -3,21 +3,23 @@
 Row streams go to a Parquet file sink, which commits each micro-batch in its
 own log, so a restarted query neither loses nor repeats rows.  A stream with
 several outputs writes each batch to folders named by its batch id, which a
-batch run again after a failure replaces.  Aggregates run in complete mode and
-replace their table with each batch's result, so the table always equals the
+batch run again after a failure replaces.  Small aggregates run in complete mode
+and replace their table with each batch's result, so the table always equals the
 aggregate over everything read so far; a batch that is run again after a
-failure writes the same result again.
+failure writes the same result again.  Aggregates that grow with the data run in
+update mode and put only changed rows into a stored table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from loanflow.session import path_exists
+from loanflow.sinks import keyed
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -58,6 +60,31 @@ def replace_each_batch(
     return _trigger(writer, available_now, interval).start()
 
 
+def put_each_batch(
+    stream: DataFrame,
+    table: str,
+    key: str,
+    order: Sequence[str],
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep an aggregate with one row per ``key`` in the stored table at ``table``.
+
+    A batch hands on only the keys it touched, and only their buckets are rewritten
+    (see :func:`loanflow.sinks.keyed.put`).  A batch run again changes nothing, and
+    readers always find a whole table.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        keyed.put(batch, table, key, order)
+        batch.unpersist()
+
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, available_now, interval).start()
+
+
 def split_each_batch(
     stream: DataFrame,
     outputs: dict[str, Callable[[DataFrame], DataFrame]],

@@ -126,6 +126,7 @@ def test_fields_are_read_by_position_whatever_the_header_says(spark):
 def test_only_whole_json_values_decode(spark):
     # Made-up values: text after the array, two arrays, and an object that repeats a key.
     values = {'["a","b"]': None, '"[\\"a\\",\\"b\\"]"': None, '["a","b"] xyz': "not_json", '["a","b"]["c","d"]': "not_json"}
+    values |= {"{'a':1}": "not_json", "{'a':1,'a':2}": "not_json", "['a','b']": "not_json", '{"a":NaN,"a":2}': "not_json"}
     values |= {'["a","b"],["c"]': "not_json", '{"a":1,"a":2}': "not_row", '"[\\"a\\",\\"b\\"] x"': "not_row", "": "not_json", "1": "not_row"}
     df = spark.createDataFrame([(v,) for v in values], "v string")
     found = df.select("v", decode_row_array(F.encode("v", "utf-8"), 2).alias("d")).collect()

@@ -29,6 +29,7 @@ REPORTS = [
     "new_loans_per_period",
     "status_transitions",
     "null_profile",
+    "repayment_forecast",
     "duplicate_statement_rows",
     "unresolved_guarantor_codes",
     "borrower_normalization_map",

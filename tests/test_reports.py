@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
-import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from loanflow.operators import cleaning, history, reports
@@ -182,5 +184,78 @@ def test_reports_do_not_depend_on_partitioning(spark, small):
     base = portfolio.cleaned(spark, small)
     one = reports.country_period_summary(base.coalesce(1)).collect()
     many = reports.country_period_summary(base.repartition(13)).collect()
-    assert sorted(map(tuple, one)) == sorted(map(tuple, many))
-    assert os.path.isdir(small)
+    assert sorted(map(tuple, one)) == sorted(map(tuple, many)) and len(one) > 1
+
+
+def rows_of(df) -> set:
+    return set(map(tuple, df.collect()))
+
+
+def test_shares_within_a_period_are_exact(spark):
+    rows = [raw_row(region=r, orig_prin_amount=x) for r, x in [("a", 0.002), ("A", 0.001), ("b", 0.001)]]
+    rows += [raw_row(region=r, orig_prin_amount=x, end_of_period=D(2020, 9, 30)) for r, x in [("a", 3e30), ("b", 1e30)]]
+    rows += [raw_row(region="a", orig_prin_amount=0.0, end_of_period=D(2020, 6, 30))]
+    got = {(r["end_of_period"], r["region"]): r["percentage_of_loan"] for r in reports.region_period_share(clean(spark, rows)).collect()}
+    new, old = D(2020, 12, 31), D(2020, 9, 30)
+    assert got == {(new, "A"): 75.0, (new, "B"): 25.0, (old, "A"): 75.0, (old, "B"): 25.0, (D(2020, 6, 30), "A"): None}
+
+
+def test_counts_and_sums_by_group(spark):
+    rows = [
+        raw_row(loan_number="1", region="a", loan_type="FXL", orig_prin_amount=10.0, project_name="Roads"),
+        raw_row(loan_number="1", region="A", loan_type="FXL", orig_prin_amount=5.5, project_name="Roads"),
+        raw_row(loan_number="2", region="b", loan_type="VSL", orig_prin_amount=1.0, project_name="Dams", loan_status="Signed"),
+        raw_row(loan_number="3", region="b", loan_type="VSL", orig_prin_amount=2.0, country="Kasia", end_of_period=D(2019, 3, 31)),
+        raw_row(loan_number="4", region=None, loan_type="fxl", orig_prin_amount=None, end_of_period=D(2019, 3, 31)),
+    ]
+    df = clean(spark, rows)
+    assert [tuple(r) for r in reports.loan_type_counts(df).collect()] == [("FXL", 2), ("VSL", 2), ("fxl", 1)]
+    assert reports.loan_type_counts(df, n=1).count() == 1
+    assert rows_of(reports.projects_in_country(df, "Norvaland")) == {("Roads", "Norvaland", 3), ("Dams", "Norvaland", 1)}
+    assert rows_of(reports.principal_by_region_year(df)) == {("A", 2020, 15.5), ("B", 2020, 1.0), ("B", 2019, 2.0), (None, 2019, 0.0)}
+    assert rows_of(reports.region_share(df, year=2020)) == {("A", 15.5, 97.0), ("B", 1.0, 6.0)}
+    assert rows_of(reports.loan_status_by_period(df)) == {
+        (D(2020, 12, 31), "Repaying", 1, 2, 15.5), (D(2020, 12, 31), "Signed", 1, 1, 1.0), (D(2019, 3, 31), "Repaying", 2, 2, 2.0)
+    }
+    assert rows_of(reports.top_countries_latest_period(df)) == {("Norvaland", 16.5)}
+
+
+def plain_forecast(rows, latest) -> dict:
+    """Expected repayments day by day."""
+    out: dict = {}
+    for country, first, last, due in rows:
+        days = []
+        if first and last:
+            days = [d for d in map(dt.date.fromordinal, range(first.toordinal(), last.toordinal() + 1)) if d > latest]
+        for year, share in [(d.year, due / len(days)) for d in days] or [(None, due)]:
+            out[country, year] = out.get((country, year), 0.0) + share
+    return out
+
+
+def test_repayments_fall_into_the_years_of_their_days(spark):
+    latest, draw = D(2020, 12, 31), random.Random(6)
+    day = lambda: draw.choice([None, *[latest + dt.timedelta(draw.randrange(-500, 1500)) for _ in range(6)]])
+    loans = [(draw.choice(["Norvaland", "Kasia"]), day(), day(), draw.choice([100.0, 0.0, -40.0, 33.33])) for _ in range(150)]
+    loans += [("Solo", latest, latest, 5.0), ("Solo", latest, latest + dt.timedelta(1), 7.0), ("Solo", D(2023, 12, 31), D(2024, 1, 1), 2.0)]
+    columns = ["country", "first_repayment_date", "last_repayment_date", "due_to_ibrd"]
+    rows = [raw_row(**dict(zip(columns, loan))) for loan in loans] + [raw_row(end_of_period=D(2020, 9, 30), country="Old")]
+    found = {(r["country"], r["year"]): r["expected_repayment"] for r in reports.repayment_forecast(clean(spark, rows)).collect()}
+    assert found == pytest.approx(plain_forecast([x for x in loans if x[3]], latest))
+    assert {y: x for (c, y), x in found.items() if c == "Solo"} == pytest.approx({None: 5.0, 2021: 7.0, 2023: 1.0, 2024: 1.0})
+
+
+def test_repayment_forecast_matches_its_sql(spark, medium):
+    from loanflow.plans import reference_sql
+    from tests.conftest import duck_rows
+
+    found = {(r[0], r[1]): r[2] for r in portfolio.repayment_forecast(spark, medium).collect()}
+    assert found == pytest.approx({(c, y): x for c, y, x in duck_rows(medium, reference_sql.sql_text("repayment_forecast"))})
+
+
+def test_statements_are_matched_with_messages_by_loan_and_period(spark):
+    new, old = D(2020, 12, 31), D(2020, 9, 30)
+    pairs = lambda *rows: spark.createDataFrame(rows, "loan_number string, end_of_period date")
+    stated = pairs(("a", new), ("a", new), ("b", new), ("", new), (None, old), ("c", None), ("c", old))
+    sent = pairs(("a", new), ("a", new), ("x", new), ("x", D(2021, 3, 31)), ("", old))
+    counts = history.publication_counts(history.match_statements(stated, sent))
+    assert rows_of(counts) == {(new, 2, 1, 1, 1), (old, 1, 0, 1, 0), (D(2021, 3, 31), 0, 0, 0, 1)}

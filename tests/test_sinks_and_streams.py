@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanflow.plans import portfolio
 from loanflow.schema import CLEAN_SCHEMA, LINES_SCHEMA, MESSAGE_SCHEMA, RAW_SCHEMA
-from loanflow.sinks import files
+from loanflow.sinks import files, keyed, parts
 from loanflow.sources import database, statement_csv, tables
 from loanflow.streaming import messages, runner
 
@@ -67,16 +69,22 @@ def test_unfinished_folders_are_written_again(spark, small, scratch):
         assert same_rows(done["df_csv"], clean)
 
 
-def test_a_delivered_lookup_is_read_and_nothing_is_written_beside_it(spark, scratch):
-    from loanflow.operators import lookups
+def test_cleaning_reads_a_delivered_lookup_and_writes_nothing_beside_it(spark, scratch):
+    from tests.rows import lookup_frame, raw_frame, raw_row, translation_frame
 
-    pairs = spark.createDataFrame([("NV", "Norvaland")], "country_code string, country string")
-    pairs.coalesce(1).write.parquet(f"{scratch}/made")
-    os.makedirs(f"{scratch}/in")
-    os.link(f"{scratch}/made/{part_files(f'{scratch}/made', '.parquet')[0]}", f"{scratch}/in/lookup.parquet")
-    other = spark.createDataFrame([("XX", "Other")], pairs.schema)
-    assert same_rows(lookups.ensure_country_lookup(spark, other, f"{scratch}/in/lookup.parquet"), pairs)
-    assert os.listdir(f"{scratch}/in") == ["lookup.parquet"]
+    # made-up tables for the test: only history can tell the name of the guarantor's code
+    root = f"{scratch}/in"
+    raw_frame(spark, [raw_row(country_code="QQ", country="Quarra")]).write.parquet(tables.table_path(root, "loan_history"))
+    raw_frame(spark, [raw_row(gaurantor_countrycode="QQ", gaurantor_country="")]).write.parquet(tables.table_path(root, "loan_latest"))
+    translation_frame(spark, []).write.parquet(tables.table_path(root, "borrower_translations"))
+    guarantor = lambda: portfolio.cleaned(spark, root, "loan_latest").first()["gaurantor_country"]
+    before = sorted(os.listdir(root))
+    assert guarantor() == "Quarra"
+    assert portfolio.country_pairs(spark, root, f"{scratch}/out").count() == 1
+    assert spark.read.parquet(f"{scratch}/out/country_lookup").first()["country"] == "Quarra"
+    assert sorted(os.listdir(root)) == before
+    lookup_frame(spark, [("QQ", "Delivered")]).write.parquet(tables.table_path(root, "country_lookup"))
+    assert guarantor() == "Delivered"
 
 
 def test_format_codec_copies_use_their_codec(spark, small, scratch):
@@ -181,24 +189,56 @@ def test_stream_aggregates_do_not_depend_on_batches(spark, small, scratch):
             if f.endswith(".parquet"):
                 os.link(f"{scratch}/parts/{part}/{f}", f"{topic}/{part}-{f}")
         rows = messages.decoded_rows(messages.statement_records(messages.subscribe(spark, "parquet", {"path": topic})))
-        runner.run(runner.replace_each_batch(messages.latest_per_loan(rows), f"{scratch}/latest", f"{scratch}/ck1"))
+        latest = messages.latest_per_loan(rows)
+        runner.run(runner.put_each_batch(latest, f"{scratch}/latest", "loan_number", messages.LATEST_ORDER, f"{scratch}/ck1"))
         rows = messages.decoded_rows(messages.statement_records(messages.subscribe(spark, "parquet", {"path": topic})))
         runner.run(runner.replace_each_batch(messages.region_totals(rows), f"{scratch}/totals", f"{scratch}/ck2"))
     batch_rows = messages.decoded_rows(messages.statement_records(msgs))
-    assert same_rows(spark.read.parquet(f"{scratch}/latest"), messages.latest_per_loan(batch_rows))
+    assert same_rows(keyed.read(spark, f"{scratch}/latest", messages.LATEST_SCHEMA), messages.latest_per_loan(batch_rows))
     assert same_rows(spark.read.parquet(f"{scratch}/totals"), messages.region_totals(batch_rows))
 
 
+def test_a_batch_with_one_loan_rewrites_one_bucket(spark, scratch):
+    # made-up messages for the test, one batch after the other
+    def send(name, *rows):
+        values = [[loan, *[""] * 24, period, *[""] * 6] for loan, period in rows]
+        sent = [("loans", 0, int(name) * 100 + i, dt.datetime(2021, 4, 1), None, json.dumps(v).encode()) for i, v in enumerate(values)]
+        spark.createDataFrame(sent, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/sent/{name}")
+        os.makedirs(f"{scratch}/topic", exist_ok=True)
+        os.link(f"{scratch}/sent/{name}/{part_files(f'{scratch}/sent/{name}', '.parquet')[0]}", f"{scratch}/topic/{name}.parquet")
+        rows = messages.decoded_rows(messages.decoded_records(messages.subscribe(spark, "parquet", {"path": f"{scratch}/topic"})))
+        latest = messages.latest_per_loan(rows)
+        runner.run(runner.put_each_batch(latest, f"{scratch}/t", "loan_number", messages.LATEST_ORDER, f"{scratch}/ck"))
+        return parts.contents(spark, f"{scratch}/t")
+
+    first = send("1", *[(f"LN{i}", "2020-12-31") for i in range(40)])
+    second = send("2", ("LN7", "2021-03-31"), ("LN8", "2020-09-30"))
+    assert len(second - first) == 1 and len(second) == len(first)
+    found = {r["loan_number"]: str(r["end_of_period"]) for r in keyed.read(spark, f"{scratch}/t", messages.LATEST_SCHEMA).collect()}
+    assert len(found) == 40 and found["LN7"] == "2021-03-31" and found["LN8"] == "2020-12-31"
+
+
+def test_borrowers_are_translated_by_the_callers_translator(spark, scratch):
+    from loanflow.plans import publishing
+    from tests.rows import raw_frame, raw_row
+
+    rows = [raw_row(borrower=b) for b in ["Banco", "Banco", "Ministerio", "", None]]
+    raw_frame(spark, rows).write.parquet(tables.table_path(scratch, "loan_history"))
+    pairs = publishing.translate_borrowers(spark, scratch, lambda names: names.str.upper())
+    assert sorted(map(tuple, pairs.collect())) == [("Banco", "BANCO"), ("Ministerio", "MINISTERIO")]
+
+
 def test_raw_schema_reads_back_from_tsv(spark, scratch):
     # made-up row for the test: tabs, a line feed, NaN and an empty string
     row = [None] * len(RAW_SCHEMA.fields)
     row[1], row[2], row[14] = "LN\t1", "two\nlines", float("nan")
-    row[5] = ""
+    row[5], row[6], row[7] = "", "\\N", "\\\\server"
     df = spark.createDataFrame([tuple(row)], RAW_SCHEMA)
-    back = database.import_full(df, f"{scratch}/tsv")
-    got = back.first()
-    assert got["loan_number"] == "LN\t1" and got["region"] == "two\nlines" and got["borrower"] == ""
-    assert got["orig_prin_amount"] != got["orig_prin_amount"]
+    for back in (database.import_full(df, f"{scratch}/tsv"), database.import_full(df, f"{scratch}/table", table="texts_with_backslashes")):
+        got = back.first()
+        assert got["loan_number"] == "LN\t1" and got["region"] == "two\nlines" and got["borrower"] == ""
+        assert got["gaurantor_countrycode"] == "\\N" and got["gaurantor_country"] == "\\\\server" and got["loan_type"] is None
+        assert got["orig_prin_amount"] != got["orig_prin_amount"]
 
 
 def test_load_statement_csv_from_files(spark, scratch):

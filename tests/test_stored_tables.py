@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanflow.operators import cleaning, kv, merge
+from loanflow.plans import snapshot
 from loanflow.schema import CLEAN_SCHEMA, LINES_SCHEMA, RAW_COLUMNS
 from loanflow.sinks import history, keyed, parts
 from loanflow.sources import statement_csv
@@ -158,5 +159,40 @@ def test_files_are_loaded_whole_or_not_at_all(spark, scratch, monkeypatch, at):
     assert len(aside) == 2 and len(statement_csv.finished_loads(spark, scratch)) == 2
 
 
+@pytest.mark.parametrize("at", ["/statements/files/", "/history/versions/", "none"])
+def test_deliveries_are_merged_once_wherever_a_run_stopped(spark, scratch, monkeypatch, at):
+    # made-up lookups for the test, the way they are delivered
+    for name, text in {"countries": 'country_code,country\nNV,"Norvaland, North"\n', "names": "borrower,translated\nx,y\n"}.items():
+        with open(f"{scratch}/{name}.csv", "w") as out:
+            out.write(text)
+    known = clean(spark, {"loan_number": "old", "end_of_period": D(2021, 3, 31)})
+    # Records of the helper lack a status and type only if these are NULL, so blank ones survive cleaning.
+    lines = delivered(spark, {"b.csv": ["2", '"'], "a.csv": ["1", "1"]})
+    merge_all = lambda: snapshot.merge_deliveries(spark, lines, f"{scratch}/countries.csv", f"{scratch}/names.csv", f"{scratch}/t")
+    history.create(known, f"{scratch}/t/history")
+    with monkeypatch.context() as patch:
+        if at != "none":
+            stop_writes(patch, at)
+            with pytest.raises(InterruptedError):
+                merge_all()
+    for _ in range(2):
+        assert sorted(r["loan_number"] for r in merge_all().collect()) == ["1", "1", "2", "old"]
+    assert len(parts.versions(spark, f"{scratch}/t/history")) == 2
+    assert statement_csv.read_quarantine(spark, f"{scratch}/t/statements").count() == 1
+
+
+def test_bulk_load_keeps_texts_and_loads_files_once(spark, scratch):
+    # made-up texts for the test
+    texts = ["", " padded ", 'say "hi"', "a,b", "two\nlines", "tab\t", "back\\slash\\", "\\N", "Überfluß", '"', "NULL"]
+    rows = [raw_row(loan_number=str(i), project_name=t, orig_prin_amount=x) for i, t in enumerate(texts) for x in (1.5e-7, 12345678901.25)]
+    rows += [raw_row(region=None, orig_prin_amount=float("inf"), due_to_ibrd=float("nan"), end_of_period=None)] * 2
+    statement_csv.write_statement_csv(raw_frame(spark, rows), f"{scratch}/in")
+    for _ in range(2):
+        statement_csv.bulk_load(spark, f"{scratch}/in", f"{scratch}/t", "bulk_loaded")
+        found = multiset(map(tuple, spark.table("bulk_loaded").select(*RAW_COLUMNS).collect()))
+        changed = dict(region="", orig_prin_amount=None, due_to_ibrd=None, end_of_period=None)
+        assert found == multiset([*rows[:-2], *[raw_row(**changed)] * 2])
+
+
 def test_empty_table_is_read(spark, scratch):
     assert history.read(spark, scratch).collect() == [] and history.read(spark, scratch).schema == CLEAN_SCHEMA
