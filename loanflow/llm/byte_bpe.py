@@ -11,6 +11,7 @@ are those of encoding every piece alone.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: A task that remembers the ids of more pieces than this forgets them all before its next texts.
-REMEMBERED = 1_000_000
+#: Only pieces of up to this many characters are remembered, and a task that remembers more than so many forgets them
+#: all before its next texts.  Both together bound the memory, at some hundred bytes a piece.
+SHORT_PIECE, REMEMBERED = 40, 300_000
 
 
 @lru_cache(maxsize=2)
@@ -45,8 +47,9 @@ def merge_pieces(pieces: list[bytes], ranks: dict[bytes, int]) -> list[list[int]
         else:
             tokens += [piece[i : i + 1] for i in range(len(piece))]
         tokens.append(None)  # pairs don't reach over the end of a piece
-    after = list(range(1, len(tokens) + 1))
-    before = list(range(-1, len(tokens) - 1))
+    # As arrays, the neighbours of a piece of many megabytes take a quarter of the memory.
+    after = array("q", range(1, len(tokens) + 1))
+    before = array("q", range(-1, len(tokens) - 1))
     index: dict[int, list[int]] = {}
     rank_of = ranks.get
     for i in range(1, len(tokens) - 1):
@@ -100,6 +103,7 @@ class Encoder:
         # Python counts the separators U+001C to U+001F as white space; Unicode doesn't.
         self.split = regex.compile(pattern.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
         self.ranks = load_ranks(path)
+        self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.known: dict[str, list[int]] = {}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
@@ -112,8 +116,15 @@ class Encoder:
             new = [piece for piece in set(chain.from_iterable(split)) if piece not in known]
             known.update(zip(new, merge_pieces([piece.encode() for piece in new], self.ranks)))
             out += [np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), np.int32) for pieces in split]
+            for piece in new:
+                if len(piece) > SHORT_PIECE:
+                    del known[piece]
         return out
 
+    def decode(self, token_ids: np.ndarray) -> bytes:
+        """The bytes that token ids stand for."""
+        return b"".join(map(self.tokens.__getitem__, token_ids.tolist()))
+
 
 @lru_cache(maxsize=1)
 def _encoder(path: str, pattern: str) -> Encoder:
@@ -142,9 +153,9 @@ def decode(token_ids: Column, ranks_file: str) -> Column:
 
     @F.pandas_udf("binary")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary = {rank: token for token, rank in load_ranks(ranks_file).items()}.__getitem__
+        encoder = _encoder(ranks_file, SPLIT_PATTERN)
         for rows in batches:
-            yield pd.Series([b"" if ids is None else b"".join(map(vocabulary, ids.tolist())) for ids in rows], index=rows.index, dtype=object)
+            yield pd.Series([b"" if ids is None else encoder.decode(ids) for ids in rows], index=rows.index, dtype=object)
 
     return text(token_ids)
 
@@ -152,6 +163,16 @@ def decode(token_ids: Column, ranks_file: str) -> Column:
 def encode_documents(docs: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
     """The documents with ``token_ids`` and, decoded from those, ``decoded``.
 
-    Columns of these names are replaced; repeated rows stay.
+    Both are made in one step, so a task has one Python worker and ids don't travel
+    twice.  Columns of these names are replaced; repeated rows stay.
     """
-    return docs.withColumn("token_ids", encode(F.col(text), ranks_file)).withColumn("decoded", decode(F.col("token_ids"), ranks_file))
+
+    @F.pandas_udf("token_ids array<int>, decoded binary")
+    def both_ways(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(ranks_file, SPLIT_PATTERN)
+        for texts in batches:
+            ids = encoder.encode(texts.tolist())
+            yield pd.DataFrame({"token_ids": ids, "decoded": [encoder.decode(x) for x in ids]}, index=texts.index)
+
+    kept = [c for c in docs.columns if c not in ("token_ids", "decoded")]
+    return docs.select(*kept, F.inline(F.array(both_ways(text))))

@@ -41,6 +41,14 @@ def test_bpe_ids_are_those_of_the_tokenizer_library(docs):
         assert bytes(row.decoded) == (row.text or "").encode()
 
 
+def test_bpe_of_one_piece_of_megabytes(docs):
+    encoder = byte_bpe.Encoder(queries.bpe_ranks())
+    text = "abcdefgh" * 400_000
+    ids = encoder.encode([text, "a b"])[0]
+    assert encoder.decode(ids) == text.encode() and max(map(len, encoder.known)) <= byte_bpe.SHORT_PIECE
+    assert byte_bpe.encode_documents(docs.limit(0), queries.bpe_ranks()).isEmpty()
+
+
 def test_a_merge_of_lower_rank_that_comes_up_later_goes_first():
     # "bc" forms after "ab" was tried, and "abc" has the lowest rank of all.
     ranks = {b"a": 0, b"b": 1, b"c": 2, b"abc": 3, b"ab": 4, b"ca": 5, b"abca": 6}
