@@ -27,6 +27,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Only pieces of up to this many characters are remembered, and a task that remembers more than so many forgets them
 #: all before its next texts.  Both together bound the memory, at some hundred bytes a piece.
 SHORT_PIECE, REMEMBERED = 40, 300_000
+#: Texts are cut into pieces together up to so many characters.
+TOGETHER = 1_000_000
 
 
 @lru_cache(maxsize=2)
@@ -109,8 +111,10 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; none for a null or empty text."""
         out, known = [], self.known
-        for begin in range(0, len(texts), 256):
-            split = [self.split.findall(text) if text else [] for text in texts[begin : begin + 256]]
+        groups = np.cumsum([len(text or "") for text in texts]) // TOGETHER
+        edges = np.flatnonzero(np.diff(groups, prepend=-1, append=-1)).tolist()
+        for begin, end in zip(edges, edges[1:]):
+            split = [self.split.findall(text) if text else [] for text in texts[begin:end]]
             if len(known) > REMEMBERED:
                 known.clear()
             new = [piece for piece in set(chain.from_iterable(split)) if piece not in known]
