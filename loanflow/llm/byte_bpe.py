@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Only pieces of up to this many characters are remembered, and a task that remembers more than so many forgets them
-#: all before its next texts.  Both together bound the memory, at some hundred bytes a piece.
-SHORT_PIECE, REMEMBERED = 40, 300_000
+#: Only pieces of up to this many characters are remembered, and up to about twice so many of them: those used since the
+#: last time that many came together, and those from the time before.  Both bound the memory, at some hundred bytes a piece.
+SHORT_PIECE, REMEMBERED = 40, 150_000
 #: Texts are cut into pieces together up to so many characters.
 TOGETHER = 1_000_000
 
@@ -57,16 +57,18 @@ def merge_pieces(pieces: list[bytes], ranks: dict[bytes, int]) -> list[list[int]
     for i in range(1, len(tokens) - 1):
         a, b = tokens[i], tokens[i + 1]
         if a is not None and b is not None and (rank := rank_of(a + b)) is not None:
-            index.setdefault(rank, []).append(i)
+            if rank in index:
+                index[rank].append(i)
+            else:
+                index[rank] = [i]
     waiting = list(index)
     heapify(waiting)
-    for places in index.values():
-        heapify(places)
     while waiting:
-        rank = waiting[0]
-        places = index[rank]
-        while places:
-            i = heappop(places)
+        rank = heappop(waiting)
+        places = index.pop(rank)
+        places.sort()
+        lowest = rank
+        for done, i in enumerate(places, 1):
             j = after[i]
             if (a := tokens[i]) is None or (b := tokens[j]) is None or rank_of(merged := a + b) != rank:
                 continue  # a neighbour was merged meanwhile
@@ -74,18 +76,27 @@ def merge_pieces(pieces: list[bytes], ranks: dict[bytes, int]) -> list[list[int]
             after[i] = right = after[j]
             before[right] = i
             left = before[i]
-            for at, pair in ((left, (tokens[left], merged)), (i, (merged, tokens[right]))):
-                if None not in pair and (touched := rank_of(pair[0] + pair[1])) is not None:
-                    if touched in index:
-                        heappush(index[touched], at)
-                    else:
-                        index[touched] = [at]
-                        heappush(waiting, touched)
-            if waiting[0] < rank:
-                break  # a merge of lower rank came up and goes first
-        else:
-            heappop(waiting)
-            del index[rank]
+            # No pair with the merged token has the rank at hand, as its bytes are longer.
+            if (a := tokens[left]) is not None and (touched := rank_of(a + merged)) is not None:
+                if touched in index:
+                    index[touched].append(left)
+                else:
+                    index[touched] = [left]
+                    heappush(waiting, touched)
+                    lowest = min(lowest, touched)
+            if (b := tokens[right]) is not None and (touched := rank_of(merged + b)) is not None:
+                if touched in index:
+                    index[touched].append(i)
+                else:
+                    index[touched] = [i]
+                    heappush(waiting, touched)
+                    lowest = min(lowest, touched)
+            if lowest < rank:
+                # A merge of lower rank came up and goes first.
+                if done < len(places):
+                    index[rank] = places[done:]
+                    heappush(waiting, rank)
+                break
     out = []
     for i in starts:
         ids = []
@@ -107,17 +118,21 @@ class Encoder:
         self.ranks = load_ranks(path)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.known: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; none for a null or empty text."""
-        out, known = [], self.known
+        out = []
         groups = np.cumsum([len(text or "") for text in texts]) // TOGETHER
         edges = np.flatnonzero(np.diff(groups, prepend=-1, append=-1)).tolist()
         for begin, end in zip(edges, edges[1:]):
             split = [self.split.findall(text) if text else [] for text in texts[begin:end]]
-            if len(known) > REMEMBERED:
-                known.clear()
-            new = [piece for piece in set(chain.from_iterable(split)) if piece not in known]
+            if len(self.known) > REMEMBERED:
+                self.known, self.older = {}, self.known
+            known, older = self.known, self.older
+            unknown = set(chain.from_iterable(split)).difference(known)
+            known.update((piece, older[piece]) for piece in unknown if piece in older)
+            new = [piece for piece in unknown if piece not in known]
             known.update(zip(new, merge_pieces([piece.encode() for piece in new], self.ranks)))
             out += [np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), np.int32) for pieces in split]
             for piece in new:
