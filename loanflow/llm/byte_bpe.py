@@ -15,7 +15,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -30,6 +30,8 @@ SHORT_PIECE, REMEMBERED = 40, 150_000
 #: Texts are cut into pieces together up to so many characters.
 TOGETHER = 1_000_000
 
+SINGLE_BYTES = [bytes([i]) for i in range(256)]
+
 
 @lru_cache(maxsize=2)
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -47,15 +49,14 @@ def merge_pieces(pieces: list[bytes], ranks: dict[bytes, int]) -> list[list[int]
         if piece in ranks:
             tokens.append(piece)
         else:
-            tokens += [piece[i : i + 1] for i in range(len(piece))]
+            tokens += map(SINGLE_BYTES.__getitem__, piece)
         tokens.append(None)  # pairs don't reach over the end of a piece
     # As arrays, the neighbours of a piece of many megabytes take a quarter of the memory.
     after = array("q", range(1, len(tokens) + 1))
     before = array("q", range(-1, len(tokens) - 1))
     index: dict[int, list[int]] = {}
     rank_of = ranks.get
-    for i in range(1, len(tokens) - 1):
-        a, b = tokens[i], tokens[i + 1]
+    for i, (a, b) in enumerate(pairwise(tokens)):
         if a is not None and b is not None and (rank := rank_of(a + b)) is not None:
             if rank in index:
                 index[rank].append(i)
