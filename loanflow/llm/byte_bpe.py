@@ -29,6 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SHORT_PIECE, REMEMBERED = 40, 150_000
 #: Texts are cut into pieces together up to so many characters.
 TOGETHER = 1_000_000
+#: Texts whose tokens a worker gives out at a time.
+GIVEN_OUT = 500
 
 SINGLE_BYTES = [bytes([i]) for i in range(256)]
 
@@ -191,8 +193,10 @@ def encode_documents(docs: DataFrame, ranks_file: str, text: str = "text") -> Da
     def both_ways(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(ranks_file, SPLIT_PATTERN)
         for texts in batches:
-            ids = encoder.encode(texts.tolist())
-            yield pd.DataFrame({"token_ids": ids, "decoded": [encoder.decode(x) for x in ids]}, index=texts.index)
+            # Results go out bit by bit, so a worker never holds those of a whole batch.
+            for start in range(0, len(texts), GIVEN_OUT):
+                ids = encoder.encode(texts.iloc[start : start + GIVEN_OUT].tolist())
+                yield pd.DataFrame({"token_ids": ids, "decoded": [encoder.decode(x) for x in ids]})
 
     kept = [c for c in docs.columns if c not in ("token_ids", "decoded")]
     return docs.select(*kept, F.inline(F.array(both_ways(text))))
