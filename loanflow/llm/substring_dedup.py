@@ -96,9 +96,12 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     return later.groupBy("_id", "_content").agg(F.collect_set("place").alias("_places"))
 
 
-def cut(text: bytes | None, places: np.ndarray | None) -> tuple[int, int, str]:
-    """Number of words, number removed, and the kept words joined by one space."""
+def cut(text: bytes | None, places: np.ndarray | None, copied: bool = False) -> tuple[int, int, str]:
+    """Number of words, number removed, and the kept words joined by one space.  Of a text that is ``copied`` as a
+    whole, every window is removed."""
     starts, ends = word_spans(text or b"")
+    if copied and len(starts) >= WINDOW:
+        return len(starts), len(starts), ""
     if places is None or not len(places):
         return len(starts), 0, b" ".join((text or b"").split()).decode()
     edges = np.zeros(len(starts) + 1, np.int64)
@@ -116,14 +119,23 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     texts as given.  Null texts have no words.  Rows of one key don't remove each
     other's words; documents without a key are neither searched nor cut.  Columns
     of the three names are replaced.
+
+    Of equal texts only the one with the smallest key is searched: it has every
+    window of the others, which therefore lose them all.
     """
-    rows = docs.withColumns({"_id": F.col(key).cast("long"), "_content": F.xxhash64(text)})
-    texts = rows.select("_id", "_content", F.col(text).cast("binary").alias("_text")).where("_id IS NOT NULL AND _text IS NOT NULL")
+    place = F.col(key).cast("long").alias("_id"), F.xxhash64(text).alias("_content")
+    texts = docs.select(*place, F.col(text).cast("binary").alias("_text")).where("_id IS NOT NULL AND _text IS NOT NULL")
+    originals = texts.groupBy("_content").agg(F.min("_id").alias("_id")).select("_id", "_content")
+    repeated = repeated_windows(texts.join(originals, ["_id", "_content"], "left_semi"))
+    searched = originals.join(repeated, ["_id", "_content"], "left").withColumn("_searched", F.lit(True))
 
     @F.pandas_udf("n_words long, n_removed long, kept_text string")
-    def kept(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([cut(*row) for row in zip(texts, places)], columns=["n_words", "n_removed", "kept_text"], index=texts.index)
+    def kept(texts: pd.Series, places: pd.Series, copied: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([cut(*row) for row in zip(texts, places, copied)], columns=["n_words", "n_removed", "kept_text"], index=texts.index)
 
-    found = rows.join(repeated_windows(texts), ["_id", "_content"], "left").withColumn("_kept", kept(F.col(text).cast("binary"), "_places"))
+    # The document's own columns travel as one, so that none has the name of another.
+    found = docs.select(F.struct("*").alias("_row"), *place).join(searched, ["_id", "_content"], "left")
+    copied = F.col("_id").isNotNull() & F.col("_searched").isNull()
+    found = found.withColumn("_kept", kept(F.col("_row").getField(text).cast("binary"), "_places", copied))
     names = ("n_words", "n_removed", "kept_text")
-    return found.select(*(c for c in docs.columns if c not in names), *(f"_kept.{name}" for name in names))
+    return found.select(*(F.col("_row").getField(c).alias(c) for c in docs.columns if c not in names), *(f"_kept.{name}" for name in names))
