@@ -17,6 +17,13 @@ Large groups of near copies would make a pair of any two.  So candidates are fir
 compared with one set of each index entry, and what links is one component from
 then on; only sets of one entry that are still in different components are
 compared further, so no link between components is lost.
+
+That last comparison has an index of its own, because the members of a large group
+often share entries without being similar enough to link.  It has several times the
+segments needed, so linked sets agree in many more than one.  Each set then leaves
+out its most frequent entries, as many as linked sets are sure to share beyond one.
+All sets follow one order of frequency, so the rarest entry that two linked sets
+share stays in both.
 """
 
 from __future__ import annotations
@@ -43,7 +50,9 @@ SPARE = 0.1
 THIN_COST = 20
 #: Pairs left for each index entry at which comparing them all is cheaper than another round.
 PAIRS_PER_ENTRY = 16
-#: Links for each index entry below which another round isn't worth it.
+#: Segments of the second index for each one that is needed.
+SPREAD = 4
+#: Links for each set still to compare below which another round isn't worth it.
 LEAST_PROGRESS = 0.01
 #: Numbers in the outline of a set.
 OUTLINE = 64
@@ -90,16 +99,42 @@ class Allocation:
         neighbours = bool(cost(True) < cost(False))
         return Band(low, high, int(self.needed(most, neighbours)), neighbours)
 
-    def entries(self, shingles: np.ndarray) -> np.ndarray:
-        """The index entries of one set."""
-        size, number = len(shingles), 0
+    def bands(self, size: int) -> list[tuple[Band, int]]:
+        """The bands in which a set of this size meets others, each with the largest size there that can link."""
+        number, largest = 0, size * 100 // self.threshold
         while size and self.band(number).high < size:
             number += 1
-        largest = size * 100 // self.threshold
         bands = [self.band(number + i) for i in range(2) if size]
-        parts = [self._in_band(shingles, band, min(largest, band.high)) for band in bands if largest >= band.low]
+        return [(band, min(largest, band.high)) for band in bands if largest >= band.low]
+
+    def entries(self, shingles: np.ndarray) -> np.ndarray:
+        """The index entries of one set."""
+        parts = [self._in_band(shingles, band, largest) for band, largest in self.bands(len(shingles))]
         return np.concatenate(parts) if parts else np.empty(0, np.uint64)
 
+    def spread_entries(self, shingles: np.ndarray) -> list[tuple[np.ndarray, int, int]]:
+        """For each band the set's entries in the second index, how many of them it may leave out, the most frequent
+        first, and the band's least size.
+
+        Empty segments count as the most frequent, in the order of their numbers, so most of them aren't even made.
+        """
+        out = []
+        for band, largest in self.bands(len(shingles)):
+            most = self.differences(len(shingles), largest)
+            if not most:
+                continue  # only equal sets link
+            segments = SPREAD * (self.differences(band.high, band.high) + 1)
+            values = mix(shingles + np.uint64(band.low))
+            segment = (values >> np.uint64(32)).astype(np.int64) % segments
+            content = np.zeros(segments, np.uint64)
+            np.add.at(content, segment, values)
+            empty = np.bincount(segment, minlength=segments) == 0
+            spare = segments - most - 1
+            made = ~empty | (np.cumsum(empty) > spare)
+            names = mix((np.arange(segments) + (band.low << 32)).astype(np.uint64))
+            out.append((mix(content + names)[made], max(spare - int(empty.sum()), 0), band.low))
+        return out
+
     def _in_band(self, shingles: np.ndarray, band: Band, largest: int) -> np.ndarray:
         size = len(shingles)
         most = self.differences(size, largest)
@@ -196,17 +231,30 @@ def _linked(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     return compared.where(100 * F.col("common") >= threshold * both).select("a", "b")
 
 
-def _remaining_links(sets: DataFrame, links: DataFrame, threshold: int) -> DataFrame:
-    """Links between sets of one index entry that ``links`` leaves in different components, added to those."""
+def _rare_entries(sets: DataFrame, threshold: int) -> DataFrame:
+    """``(entry, id)``: the second index without each set's most frequent entries and without those of one set."""
 
     def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         allocation = Allocation(threshold)
         for batch in batches:
-            entries = [allocation.entries(np.asarray(x).astype(np.uint64)) for x in batch["shingles"]]
-            if entries:
-                yield pd.DataFrame({"entry": np.concatenate(entries).astype(np.int64), "id": np.repeat(batch["id"].to_numpy(), [len(x) for x in entries])})
+            found = [(key, *x) for key, s in zip(batch["id"], batch["shingles"]) for x in allocation.spread_entries(np.asarray(s).astype(np.uint64))]
+            if found:
+                ids, entries, spare, band = zip(*found)
+                sizes = [len(x) for x in entries]
+                columns = {name: np.repeat(x, sizes) for name, x in (("id", ids), ("spare", spare), ("band", band))}
+                yield pd.DataFrame({"entry": np.concatenate(entries).astype(np.int64), **columns})
+
+    entries = sets.select("id", "shingles").mapInPandas(indexed, "entry long, id long, spare int, band int").checkpoint()
+    shared = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Entries of one set are the rarest, so without them the others keep their places.
+    place = F.row_number().over(Window.partitionBy("id", "band").orderBy(F.desc("n"), "entry"))
+    return entries.join(shared, "entry").withColumn("place", place).where("place > spare").select("entry", "id").distinct()
+
+
+def _remaining_links(sets: DataFrame, links: DataFrame, threshold: int) -> DataFrame:
+    """Links between sets of one index entry that ``links`` leaves in different components, added to those."""
 
-    entries = sets.select("id", "shingles").mapInPandas(indexed, "entry long, id long").distinct().checkpoint()
+    entries = _rare_entries(sets, threshold).checkpoint()
     outlines = sets.select("id", F.size("shingles").alias("n"), "outline")
     turn, progress = 0, True
     while True:
@@ -231,7 +279,7 @@ def _remaining_links(sets: DataFrame, links: DataFrame, threshold: int) -> DataF
         if last:
             return links.union(found)
         entries = open_entries.select("entry", "id")  # the others stay closed
-        progress = found.count() >= LEAST_PROGRESS * n
+        progress = found.count() >= LEAST_PROGRESS * open_entries.select("id").distinct().count()
         links, turn = links.union(found).checkpoint(), turn + 1
 
 
