@@ -55,18 +55,20 @@ def repeated_cells(texts: DataFrame) -> DataFrame:
 
 
 def suspected_anchors(texts: DataFrame) -> DataFrame:
-    """``(_id, _content, _suspects)``: for each text, its anchors that the sketch estimates repeated."""
+    """``(_id, _content, _suspects)``: for each text, which of its distinct anchors, in order of value, the sketch
+    estimates repeated."""
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             own = [np.unique(_anchors(word_hashes(text))) for text in batch.pop("_text")]
             rows = batch.loc[np.repeat(batch.index, [len(x) for x in own])]
             found = np.concatenate(own or [np.empty(0, np.uint64)])
-            yield rows.assign(anchor=found.astype(np.int64), **{f"cell{row}": _cells(found, row) for row in range(DEPTH)})
+            place = np.concatenate([np.arange(len(x)) for x in own] or [np.empty(0, int)])
+            yield rows.assign(anchor=place, **{f"cell{row}": _cells(found, row) for row in range(DEPTH)})
 
     cells = repeated_cells(texts)
     columns = "".join(f", cell{row} long" for row in range(DEPTH))
-    found = texts.mapInPandas(anchors, f"_id long, _content long, anchor long{columns}")
+    found = texts.mapInPandas(anchors, f"_id long, _content long, anchor int{columns}")
     for row in range(DEPTH):
         found = found.join(cells.withColumnRenamed("cell", f"cell{row}"), f"cell{row}", "left_semi")
     return found.groupBy("_id", "_content").agg(F.collect_set("anchor").alias("_suspects"))
@@ -81,14 +83,17 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
             out = []
             for key, content, text, suspects in batch[["_id", "_content", "_text", "_suspects"]].itertuples(index=False):
                 words = word_hashes(text)
-                place = np.flatnonzero(np.isin(_anchors(words), np.asarray(suspects).astype(np.uint64)))
+                distinct, anchor = np.unique(_anchors(words), return_inverse=True)
+                suspected = np.zeros(len(distinct), bool)
+                suspected[suspects] = True
+                place = np.flatnonzero(suspected[anchor])
                 out.append(pd.DataFrame({"window": window_hashes(words, WINDOW)[place].astype(np.int64), "_id": key, "_content": content, "place": place}))
             if out:
                 yield pd.concat(out)
 
     suspected = texts.join(suspected_anchors(texts), ["_id", "_content"])
     found = suspected.mapInPandas(windows, "window long, _id long, _content long, place int")
-    first = found.groupBy("window").agg(F.min("_id").alias("first"), F.max("_id").alias("last")).where("first < last")
+    first = found.groupBy("window").agg(F.min("_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     # Joined by another column than they were grouped by: both sides are then shuffled for the join, and
     # Spark can split a window that very many texts have.
     first = first.select(F.bitwise_not("window").alias("_not_window"), "first")

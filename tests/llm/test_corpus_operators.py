@@ -80,6 +80,32 @@ def test_linked_sets_share_an_index_entry(threshold):
             assert len(np.intersect1d(allocation.entries(left), allocation.entries(right)))
 
 
+@pytest.mark.parametrize("threshold", [60, 80, 90])
+def test_linked_sets_share_a_rare_entry(threshold):
+    """Each set leaves out its most frequent entries, whatever the frequencies are."""
+    draw, allocation = np.random.default_rng(2), ngram_join.Allocation(threshold)
+    linked = 0
+    for size in [*range(2, 40), 100, 333, 1000] * 3:
+        left = np.unique(draw.integers(0, 2**63, size).astype(np.uint64))
+        removed = draw.integers(0, size // 5 + 1)
+        right = np.unique(np.concatenate([left[removed:], draw.integers(0, 2**63, draw.integers(0, size // 5 + 1)).astype(np.uint64)]))
+        common = len(np.intersect1d(left, right))
+        union = len(left) + len(right) - common
+        if 100 * common >= threshold * union and common < union:
+            # The values themselves serve as frequencies: one order for both sets.
+            kept = [{x for entries, spare, _ in allocation.spread_entries(s) for x in np.sort(entries)[spare:]} for s in (left, right)]
+            assert kept[0] & kept[1]
+            linked += 1
+    assert linked
+
+
+def test_passages_of_documents_with_columns_named_like_internal_ones(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text, "a", "b"), (2, text, "c", "d"), (2, text, "c", "d")], "doc_id long, text string, _id string, _content string")
+    found = substring_dedup.remove_repeated_passages(docs).collect()
+    assert sorted((r.doc_id, r._id, r._content, r.n_removed) for r in found) == [(1, "a", "b", 0), (2, "c", "d", 60), (2, "c", "d", 60)]
+
+
 def test_repeated_passages_are_cut_from_later_documents(spark, copies):
     rows = [*copies, copies[-1], (None, copies[-1][1])]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
