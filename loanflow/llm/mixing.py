@@ -53,6 +53,11 @@ def leaf_budgets(supply: DataFrame, levels: list[str], weights: Mapping[str, Map
 
     ``weights`` has, for a level, the weights of its names; others weigh 1.
     """
+    for level in levels:
+        # Left in, they would count as tokens that their parents can use.
+        unused = [name for name, weight in weights.get(level, {}).items() if weight <= 0]
+        if unused:
+            supply = supply.where(~F.col(level).isin(unused))
     leaves = supply.withColumn("capacity", F.col("tokens").cast("double") * max_epochs)
     parents = None
     for depth, level in enumerate(levels):

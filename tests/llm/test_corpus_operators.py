@@ -146,6 +146,12 @@ def test_shortages_go_to_siblings_first(spark):
     assert {r.name2: pytest.approx(r.budget) for r in found} == {"x": 10, "y": 2 * rest - 10, "z": rest, "u": 20}
 
 
+def test_leaves_of_weight_0_take_no_budget_from_others(spark):
+    supply = spark.createDataFrame([("a", "x", 900), ("a", "y", 100), ("b", "y", 1000)], "domain string, source string, tokens long")
+    found = mixing.leaf_budgets(supply, ["domain", "source"], {"source": {"x": 0.0}}, 1000, 1).collect()
+    assert {(r.domain, r.source): round(r.budget) for r in found} == {("a", "y"): 100, ("b", "y"): 900}
+
+
 def test_mix_keeps_to_budgets_and_repeats_whole_epochs(spark):
     rows = [(i, "t" * (4 * (i % 7 + 1)), "big" if i % 10 else "small", 9) for i in range(3000)] + [(None, None, None, 1), (5000, "", "big", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, epoch int")
