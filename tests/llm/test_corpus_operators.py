@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
@@ -67,6 +68,30 @@ def test_similar_groups_are_those_of_all_pairs(spark, copies, words, threshold):
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(s) for i, s in sets.items()}
 
 
+def test_large_groups_have_the_same_links(spark, copies, monkeypatch):
+    docs = spark.createDataFrame(copies, "doc_id long, text string")
+    found = [sorted(ngram_join.similar_groups(docs).collect())]
+    monkeypatch.setattr(ngram_join, "LARGE_GROUP", 3)
+    found.append(sorted(ngram_join.similar_groups(docs).collect()))
+    assert found[0] == found[1]
+
+
+def test_texts_that_only_share_a_passage_take_little_room(spark, scratch):
+    """No shingles are kept of texts that can't link.  The texts are made up for the test."""
+    draw = random.Random(5)
+    new = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    passage = new(300)
+    docs = spark.createDataFrame([(i, " ".join(new(300) + passage)) for i in range(100)], "doc_id long, text string")
+    before = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")
+    spark.sparkContext.setCheckpointDir(scratch)
+    try:
+        assert ngram_join.similar_groups(docs).where("doc_id = component_id").count() == 100
+    finally:
+        spark.sparkContext.setCheckpointDir(before)
+    kept = sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(scratch) for name in names)
+    assert kept < docs.agg(F.sum(F.length("text"))).first()[0]
+
+
 @pytest.mark.parametrize("threshold", [60, 80, 90])
 def test_linked_sets_share_an_index_entry(threshold):
     draw, allocation = np.random.default_rng(1), ngram_join.Allocation(threshold)
