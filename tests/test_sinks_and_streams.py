@@ -312,3 +312,14 @@ def test_lookup_csv_with_quoted_commas(spark, scratch):
         out.write('country_code,country\r\nKR,"Korrin, Republic of"\r\nNA,Noruhold\r\n')
     got = {r["country_code"]: r["country"] for r in tables.scan_lookup_csv(spark, f"{scratch}/lookup.csv", "country_code", "country").collect()}
     assert got == {"KR": "Korrin, Republic of", "NA": "Noruhold"}
+
+
+def test_copy_check_finds_differences_without_shuffling_rows(spark):
+    rows = lambda *x: spark.createDataFrame(x, "a string, b string, c double")
+    original = rows(("x", None, 0.0), ("y", "z", float("nan")), ("y", "z", float("nan")))
+    same = rows(("y", "z", float("nan")), ("x", None, -0.0), ("y", "z", float("nan")))
+    moved = rows((None, "x", 0.0), ("y", "z", float("nan")), ("y", "z", float("nan")))
+    repeated = rows(("x", None, 0.0), ("x", None, 0.0), ("y", "z", float("nan")))
+    check = files.copy_check(original, same)
+    assert "hashpartitioning" not in check._jdf.queryExecution().toString()
+    assert [tuple(files.copy_check(original, x).first()) for x in (same, moved, repeated, same.limit(0))] == [(3, True), (3, False), (3, False), (0, False)]
