@@ -1,7 +1,8 @@
 """Continuous load of delivered statement files.
 
-New line files arriving in a landing folder are read as a stream, one
-delivered file per micro-batch in arrival order.  Each batch is parsed like
+New line files arriving in a landing folder are read as a stream in arrival
+order, many delivered files per micro-batch when a backlog waits, since each
+batch costs several jobs whatever it holds.  Each batch is parsed like
 the batch load (header per file, quarantine of malformed records) and
 appended to the typed statement table partitioned by ``end_of_period``.
 
@@ -19,8 +20,11 @@ from loanflow.schema import LINES_SCHEMA, RAW_COLUMNS
 from loanflow.sources.statement_csv import INGESTED_SCHEMA, QUARANTINE_SCHEMA, parse_statement_lines
 from loanflow.streaming.runner import run
 
+# Delivered files that one micro-batch takes at most.
+FILES_PER_BATCH = 1000
 
-def statement_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+
+def statement_file_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Lines of the files arriving in ``landing`` (oldest first)."""
     return (
         spark.readStream.schema(LINES_SCHEMA)
@@ -37,7 +41,7 @@ def ingest_statement_stream(
     quarantine: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ):
     """Start (and, for an available-now run, finish) the continuous load."""
 
