@@ -49,9 +49,13 @@ def merge_snapshot_into_history(
 
 
 def export_history(spark: SparkSession, work: str) -> str:
-    """Export the history under ``work`` as headed CSV, once for each of its versions; returns the folder."""
+    """Export the history under ``work`` as headed CSV, once for each of its versions; returns the folder.
+
+    The files are compressed, since every version is exported whole.  Quoted line feeds make readers take
+    such files as a whole anyway, so nothing is lost by that.
+    """
     merged, version = history.read(spark, f"{work}/history"), parts.versions(spark, f"{work}/history")[-1]
-    return files.write_once(spark, f"{work}/export/{version}", lambda target: files.export_csv(merged, target))
+    return files.write_once(spark, f"{work}/export/{version}", lambda target: files.export_csv(merged, target, compression="gzip"))
 
 
 def publish_inserted_rows(spark: SparkSession, root: str, work: str, topic_path: str) -> DataFrame:

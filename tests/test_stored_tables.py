@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanflow.operators import cleaning, kv, merge
 from loanflow.plans import snapshot
 from loanflow.schema import CLEAN_SCHEMA, LINES_SCHEMA, RAW_COLUMNS
-from loanflow.sinks import history, keyed, parts
+from loanflow.sinks import files, history, keyed, parts
 from loanflow.sources import statement_csv
 from tests.conftest import multiset
 from tests.rows import D, lookup_frame, raw_frame, raw_row
@@ -196,3 +196,12 @@ def test_bulk_load_keeps_texts_and_loads_files_once(spark, scratch):
 
 def test_empty_table_is_read(spark, scratch):
     assert history.read(spark, scratch).collect() == [] and history.read(spark, scratch).schema == CLEAN_SCHEMA
+
+
+def test_exported_history_is_compressed_and_whole(spark, small, scratch):
+    merged = snapshot.merge_new_snapshot(spark, small, scratch)
+    folder = snapshot.export_history(spark, scratch)
+    names = [name for name in os.listdir(folder) if name.startswith("part-")]
+    assert names and all(name.endswith(".csv.gz") for name in names)
+    back = files.read_csv(spark, folder, merged.schema)
+    assert back.exceptAll(merged).isEmpty() and merged.exceptAll(back).isEmpty()
