@@ -147,6 +147,12 @@ def test_repeated_passages_are_cut_from_later_documents(spark, copies):
         assert (r.n_words, r.n_removed, r.kept_text) == (len(w), len(cut), " ".join(x for k, x in enumerate(w) if k not in cut))
 
 
+def test_a_filter_on_removed_words_cuts_no_text_twice(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "a b c")], "doc_id long, text string")
+    substring_dedup.remove_repeated_passages(docs).where("n_removed = 0 OR n_removed < n_words").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_near_duplicate_embeddings(spark):
     draw = np.random.default_rng(5)
     centres = draw.standard_normal((40, 16))

@@ -93,6 +93,12 @@ def test_texts_without_letters_have_no_language(docs, spark):
     assert language_id.identify(docs, language_id.train(labelled.limit(0))).where("lang_pred != 'und'").isEmpty()
 
 
+def test_a_filter_on_the_language_scores_no_text_twice(docs, spark, capsys):
+    labelled = spark.createDataFrame([(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de")], "doc_id long, text string, lang string")
+    language_id.identify(docs, language_id.train(labelled)).where("lang_pred = 'en' AND score > 0.5").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_languages_with_only_long_texts_are_learned(spark):
     rows = [(1, "the cat and the dog", "en"), (2, "12 " * 9000 + "der Hund und die Katze " * 2000, "de"), (3, "1 2 3", "fr")]
     model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
