@@ -1,4 +1,5 @@
 -- What is due at the latest period, repaid in equal parts on every repayment day after it; year NULL without such days.
+-- fsum, as thousands of daily parts added plainly lose the last digits.
 WITH latest AS (SELECT max(end_of_period) AS p FROM clean_statements),
 due AS (
     SELECT country, due_to_ibrd AS amount,
@@ -13,5 +14,5 @@ parts AS (
     UNION ALL
     SELECT country, amount / len(days), unnest(days) FROM due WHERE days IS NOT NULL
 )
-SELECT country, CAST(year(CAST(day AS DATE)) AS INTEGER) AS year, sum(amount) AS expected_repayment
+SELECT country, CAST(year(CAST(day AS DATE)) AS INTEGER) AS year, fsum(amount) AS expected_repayment
 FROM parts GROUP BY ALL
