@@ -6,8 +6,10 @@ import hashlib
 import os
 import random
 import re
+import sys
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +61,53 @@ def test_a_merge_of_lower_rank_that_comes_up_later_goes_first():
     assert byte_bpe.merge_pieces([w.encode() for w in words], ranks) == [library.encode_ordinary(w) for w in words]
 
 
+def test_short_pieces_are_merged_as_by_the_tokenizer_library():
+    import tiktoken
+
+    ranks = byte_bpe.load_ranks(queries.bpe_ranks())
+    library = tiktoken.Encoding("test", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    words = sorted({x for x in random_texts(3000) if x})
+    ids = byte_bpe.ShortPieces(ranks).merge([x.encode() for x in words])
+    assert [np.frombuffer(x, np.int32).tolist() for x in ids] == [library.encode_ordinary(x) for x in words]
+    # Tokens of lower rank than their parts, and bytes without a token of their own.
+    ranks = {b"a": 0, b"b": 1, b"abc": 3, b"ab": 4, b"ca": 5, b"abca": 6, b"bb": 7}
+    short = byte_bpe.ShortPieces(ranks)
+    for i in range(300):
+        word = "".join(random.Random(i).choices(["a", "b", "ca", "abc"], k=8)).encode()
+        try:
+            expected = byte_bpe.merge_pieces([word], ranks)[0]
+        except KeyError:
+            with pytest.raises(KeyError):
+                short.merge([word])
+        else:
+            assert np.frombuffer(short.merge([word])[0], np.int32).tolist() == expected
+    assert short.merge([]) == [] and short.merge([b""]) == [b""]
+
+
+def test_new_words_are_encoded_without_a_step_for_every_letter():
+    def calls(letters: int) -> int:
+        draw = random.Random(3)
+        text = " ".join("".join(draw.choices("abcdefghij", k=letters)) for _ in range(3000))
+        encoder, count = byte_bpe.Encoder(queries.bpe_ranks()), Counter()
+        sys.setprofile(lambda frame, event, function: count.update([event]))
+        try:
+            encoder.encode([text])
+        finally:
+            sys.setprofile(None)
+        return count["c_call"]
+
+    assert calls(36) < 1.5 * calls(9)
+
+
+def test_bpe_columns_decode_to_the_text_and_reject_unknown_ids(docs):
+    ranks = queries.bpe_ranks()
+    for row in docs.withColumn("back", byte_bpe.decode(byte_bpe.encode(F.col("text"), ranks), ranks)).collect():
+        assert bytes(row.back) == (row.text or "").encode()
+    for unknown in (-1, 10**6):
+        with pytest.raises(LookupError):
+            byte_bpe.Encoder(ranks).decode(np.array([5, unknown], np.int32))
+
+
 def test_token_counts_are_those_of_the_unigram_tokenizer(docs):
     from tokenizers import Tokenizer
     from tokenizers.models import Unigram
